@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsframe.functions import porter
 from newsframe.functions.text import (
@@ -24,7 +25,7 @@ from newsframe.functions.text import (
 
 
 cloudpickle.register_pickle_by_value(porter)
-_stem_batch = F.pandas_udf(porter.stem_series, "string")
+_stem_batch = F.pandas_udf(porter.stem_series, T.StringType())
 
 
 def tokenize_documents(docs: DataFrame, text_col: str = "text", out: str = "terms") -> DataFrame:

@@ -322,3 +322,110 @@ def parse_pubdatetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_article_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate body-size percentiles per feed category."""
     return art.article_length_quantiles(_articles(spark, data_dir, ["articletext", "parentcategory"]))
+
+
+# --- reference SQL ---------------------------------------------------------
+# DuckDB statements over views named like the tables; tests compare the jobs
+# above with them.
+
+PENDING_ARTICLES_SQL = """
+SELECT id, crawleddatetime, classifiedcategory IS NULL AS was_null
+FROM articles
+WHERE classifiedcategory IS NULL OR classifiedcategory = ''
+"""
+
+NEWEST_PENDING_FOR_CLASSIFICATION_SQL = """
+SELECT id, crawleddatetime, rank FROM (
+  SELECT id, crawleddatetime,
+         CAST(row_number() OVER (ORDER BY crawleddatetime DESC NULLS FIRST, id DESC) AS INTEGER) AS rank
+  FROM articles
+  WHERE classifiedcategory IS NULL OR classifiedcategory = ''
+) WHERE rank <= 100
+"""
+
+NEWEST_PENDING_FOR_LINKING_SQL = """
+SELECT id, crawleddatetime, rank FROM (
+  SELECT id, crawleddatetime,
+         CAST(row_number() OVER (ORDER BY crawleddatetime DESC NULLS FIRST, id DESC) AS INTEGER) AS rank
+  FROM articles
+  WHERE wikilinks IS NULL OR wikilinks = ''
+) WHERE rank <= 10
+"""
+
+SHORT_ARTICLES_SQL = """
+SELECT id, CAST(strlen(articletext) AS INTEGER) AS text_bytes,
+       articletext IS NULL OR strlen(articletext) <= 150 AS too_small
+FROM articles
+WHERE classifiedcategory IS NULL OR classifiedcategory = ''
+"""
+
+DAILY_ARTICLES_BY_CATEGORY_SQL = """
+SELECT CAST(crawleddatetime AS DATE) AS day,
+       lower(regexp_replace(parentcategory, '^\\s+|\\s+$', '', 'g')) AS category,
+       count(*) AS n_articles,
+       count(*) FILTER (WHERE classifiedcategory IS NOT NULL AND classifiedcategory <> '') AS n_classified
+FROM articles
+GROUP BY ALL
+"""
+
+CORPUS_COUNTS_SQL = """
+WITH docs AS (SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS label FROM corpus_files)
+SELECT label, count(*) AS docs, count(*) / (SELECT count(*) FROM docs) AS share FROM docs GROUP BY label
+UNION ALL
+SELECT NULL, count(*), 1.0 FROM docs
+"""
+
+LABEL_INDEX_SQL = """
+WITH docs AS (SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS label FROM corpus_files)
+SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_index, docs
+FROM (SELECT label, count(*) AS docs FROM docs GROUP BY label)
+"""
+
+KEYED_FILES_SQL = """
+WITH named AS (
+  SELECT path, content, modification_time, regexp_extract(path, '[^/]*$') AS name,
+         regexp_extract(path, '/id=([0-9]+)/[^/]*$', 1) AS folder_id
+  FROM prediction_inbox
+), stems AS (
+  SELECT *, CASE WHEN contains(name, '.') THEN regexp_extract(name, '^(.*)\\.[^.]*$', 1) ELSE name END AS stem
+  FROM named
+)
+SELECT path,
+       TRY_CAST(CASE WHEN folder_id <> '' THEN folder_id WHEN regexp_full_match(stem, '[0-9]+') THEN stem END AS BIGINT) AS id,
+       content AS text, modification_time
+FROM stems
+WHERE NOT (starts_with(name, '_') OR starts_with(name, '.'))
+  AND TRY_CAST(CASE WHEN folder_id <> '' THEN folder_id WHEN regexp_full_match(stem, '[0-9]+') THEN stem END AS BIGINT) IS NOT NULL
+"""
+
+LATEST_PREDICTION_PER_ARTICLE_SQL = """
+WITH files AS (""" + KEYED_FILES_SQL + """),
+labelled AS (
+  SELECT id, path, modification_time, regexp_replace(text, '^\\s+|\\s+$', '', 'g') AS label FROM files
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY modification_time DESC, path DESC) AS rn
+  FROM labelled WHERE label <> ''
+)
+SELECT id, label AS classifiedcategory, path FROM ranked
+WHERE rn = 1 AND id IN (SELECT id FROM articles)
+"""
+
+ARTICLES_NAMED_BY_FILES_SQL = """
+WITH files AS (""" + KEYED_FILES_SQL + """)
+SELECT id, title, link, articletext FROM articles WHERE id IN (SELECT id FROM files)
+"""
+
+STORE_ISSUES_SQL = """
+WITH a AS (
+  SELECT *,
+         count(*) OVER (PARTITION BY link) AS n_link,
+         count(*) OVER (PARTITION BY hashoflink) AS n_hash,
+         count(*) OVER (PARTITION BY hashoflink, link) AS n_same
+  FROM articles
+)
+SELECT id, 'duplicate_link' AS issue, n_link - 1 AS detail FROM a WHERE n_link > 1
+UNION ALL SELECT id, 'hash_collision', n_hash - n_same FROM a WHERE n_hash > n_same
+UNION ALL SELECT id, 'blank_text', 0 FROM a WHERE articletext IS NULL OR regexp_full_match(articletext, '\\s*')
+UNION ALL SELECT id, 'not_crawled', 0 FROM a WHERE crawled IS NULL OR NOT crawled
+UNION ALL SELECT id, 'no_crawl_time', 0 FROM a WHERE crawleddatetime IS NULL
+"""

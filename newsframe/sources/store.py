@@ -140,10 +140,12 @@ class ArticleStore:
             f"{self.location}/categories",
         )
 
-    def update_links(self, updates: DataFrame, batch: int) -> None:
-        """Record links ``(id, links, wikilinks)`` as batch ``batch``."""
+    def update_links(self, updates: DataFrame, batch: int | str) -> None:
+        """Record links ``(id, links, wikilinks)`` as batch ``batch`` (a number or
+        the name of a column holding each row's batch)."""
         known = updates.join(self.stored_rows().select("id"), "id", "left_semi")
+        batch_col = F.col(batch) if isinstance(batch, str) else F.lit(batch)
         _write_batch(
-            known.select("id", "links", "wikilinks", F.lit(batch).cast("long").alias("batch")),
+            known.select("id", "links", "wikilinks", batch_col.cast("long").alias("batch")),
             f"{self.location}/links",
         )
