@@ -37,7 +37,8 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return cp.labelled_documents(read_table(spark, data_dir, "corpus_files", ["path", "content"]))
 
 
-def _model(spark: SparkSession, data_dir: str) -> nb.TopicModel:
+def train_topic_model(spark: SparkSession, data_dir: str) -> nb.TopicModel:
+    """The Naive Bayes topic model trained on the whole labelled corpus."""
     return nb.train_naive_bayes(_corpus(spark, data_dir), doc_key="path")
 
 
@@ -130,7 +131,7 @@ def hash_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole corpus, save the model, and return it as a table."""
-    model = _model(spark, data_dir)
+    model = train_topic_model(spark, data_dir)
     nb.save_model(model, f"{run_folder(spark, 'topic-model')}/model")
     return nb.model_table(model).select("label", "bucket", "count", "log_prob", "log_prior")
 
@@ -138,16 +139,16 @@ def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article and topic, the Naive Bayes log score."""
     a = _articles(spark, data_dir, ["id", "articletext"])
-    return nb.explode_scores(nb.score_documents(_model(spark, data_dir), a))
+    return nb.explode_scores(nb.score_documents(train_topic_model(spark, data_dir), a))
 
 
 def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely topic of every article."""
     a = _articles(spark, data_dir, ["id", "articletext"])
-    return nb.predict_topics(_model(spark, data_dir), a)
+    return nb.predict_topics(train_topic_model(spark, data_dir), a)
 
 
-def _label_pending(model: nb.TopicModel, pending: DataFrame) -> DataFrame:
+def label_pending(model: nb.TopicModel, pending: DataFrame) -> DataFrame:
     """Pending rows with ``model_label``, ``too_small`` and rule-based ``classifiedcategory``."""
     predicted = nb.predict_topics(model, pending.select("id", "articletext")).select(
         "id", F.col("label").alias("model_label")
@@ -164,7 +165,7 @@ def classify_pending_with_rules(spark: SparkSession, data_dir: str) -> DataFrame
     """Label pending articles by model and business rules, and store the labels."""
     cols = ["id", "articletext", "category", "parentcategory", "crawleddatetime", "classifiedcategory"]
     pending = art.filter_pending(_articles(spark, data_dir, cols))
-    labelled = _label_pending(_model(spark, data_dir), pending).select("id", "classifiedcategory", "model_label")
+    labelled = label_pending(train_topic_model(spark, data_dir), pending).select("id", "classifiedcategory", "model_label")
     store = _store(spark, data_dir, "classify")
     store.update_categories(labelled, batch=1)
     return labelled
@@ -174,14 +175,14 @@ def entry_newest_pending_topics(spark: SparkSession, data_dir: str) -> DataFrame
     """Topic of each of the 100 newest unclassified articles, rules applied."""
     cols = ["id", "articletext", "category", "crawleddatetime", "classifiedcategory"]
     batch = art.newest_first(art.filter_pending(_articles(spark, data_dir, cols)), CLASSIFY_BATCH)
-    labelled = _label_pending(_model(spark, data_dir), batch.drop("rank"))
+    labelled = label_pending(train_topic_model(spark, data_dir), batch.drop("rank"))
     return labelled.select("id", "crawleddatetime", "classifiedcategory")
 
 
 def classify_pending_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every pending article with its Naive Bayes topic (no rules) and store it."""
     pending = art.filter_pending(_articles(spark, data_dir, ["id", "articletext", "classifiedcategory"]))
-    labels = nb.predict_topics(_model(spark, data_dir), pending).select(
+    labels = nb.predict_topics(train_topic_model(spark, data_dir), pending).select(
         "id", F.col("label").alias("classifiedcategory")
     )
     _store(spark, data_dir, "classify-nb").update_categories(labels, batch=1)
@@ -192,14 +193,14 @@ def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model label before the Sports override against the feed's category."""
     cols = ["id", "articletext", "category", "parentcategory", "classifiedcategory"]
     pending = art.filter_pending(_articles(spark, data_dir, cols))
-    return art.category_agreement(_label_pending(_model(spark, data_dir), pending))
+    return art.category_agreement(label_pending(train_topic_model(spark, data_dir), pending))
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after applying this pass's labels by id."""
     cols = ["id", "articletext", "category", "parentcategory", "classifiedcategory"]
     pending = art.filter_pending(_articles(spark, data_dir, cols))
-    labelled = _label_pending(_model(spark, data_dir), pending).select("id", "classifiedcategory")
+    labelled = label_pending(train_topic_model(spark, data_dir), pending).select("id", "classifiedcategory")
     store = _store(spark, data_dir, "apply-updates")
     store.update_categories(labelled, batch=1)
     current = store.articles().select("id", "classifiedcategory")
@@ -212,7 +213,7 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_and_reload_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, then score every article with the reloaded copy."""
     path = f"{run_folder(spark, 'topic-model')}/model"
-    nb.save_model(_model(spark, data_dir), path)
+    nb.save_model(train_topic_model(spark, data_dir), path)
     reloaded = nb.load_model(spark, path)
     a = _articles(spark, data_dir, ["id", "articletext"])
     pred = nb.predict_topics(reloaded, a)
@@ -231,7 +232,7 @@ def classify_backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["id", "articletext", "category", "crawleddatetime", "classifiedcategory"]
     pending = art.filter_pending(_articles(spark, data_dir, cols))
     ranked = art.newest_first(pending, None)
-    labelled = _label_pending(_model(spark, data_dir), ranked).select(
+    labelled = label_pending(train_topic_model(spark, data_dir), ranked).select(
         "id", F.ceil(F.col("rank") / CLASSIFY_BATCH).cast("int").alias("pass"), "classifiedcategory"
     )
     store = _store(spark, data_dir, "classify-backlog")
