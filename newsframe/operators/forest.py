@@ -29,20 +29,24 @@ def train_forest(
     label_col: str = "label",
     features_col: str = "stems",
     seed: int = 7,
-    num_trees: int = 40,
-    max_depth: int = 12,
-    vocab_size: int = 1 << 16,
+    num_trees: int = 24,
+    max_depth: int = 10,
+    vocab_size: int = 1 << 14,
 ) -> PipelineModel:
     """Fit label indexer, word counts and forest; the returned pipeline maps
     ``stems`` to ``forest_label``."""
     indexer = StringIndexer(inputCol=label_col, outputCol="_label_index", stringOrderType="alphabetAsc")
-    counts = CountVectorizer(inputCol=features_col, outputCol="_features", vocabSize=vocab_size, minDF=1.0)
+    counts = CountVectorizer(inputCol=features_col, outputCol="_features", vocabSize=vocab_size, minDF=2.0)
     forest = RandomForestClassifier(
         labelCol="_label_index", featuresCol="_features", predictionCol="_prediction",
         rawPredictionCol="_raw", probabilityCol="_probability",
         numTrees=num_trees, maxDepth=max_depth, seed=seed,
     )
-    fitted = Pipeline(stages=[indexer, counts, forest]).fit(docs.where(F.col(features_col).isNotNull()))
+    # Fitting passes over the training set several times (indexer, vocabulary,
+    # one pass per tree level); keep the cleaned corpus instead of recomputing it.
+    train = docs.where(F.col(features_col).isNotNull()).select(label_col, features_col).persist()
+    fitted = Pipeline(stages=[indexer, counts, forest]).fit(train)
+    train.unpersist()
     labels = fitted.stages[0].labels
     to_label = IndexToString(inputCol="_prediction", outputCol="forest_label", labels=labels)
     return PipelineModel(stages=[fitted.stages[1], fitted.stages[2], to_label])

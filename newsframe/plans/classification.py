@@ -23,7 +23,7 @@ from newsframe.session import run_folder
 from newsframe.sources import corpus as cp
 from newsframe.sources import keyed as kf
 from newsframe.sources.store import ArticleStore
-from newsframe.sources.tables import read_table, table_path
+from newsframe.sources.tables import read_table, spread, table_path
 
 CLASSIFY_BATCH = 100
 LINK_BATCH = 10
@@ -33,8 +33,13 @@ def _articles(spark: SparkSession, data_dir: str, columns: list[str] | None = No
     return read_table(spark, data_dir, "articles", columns)
 
 
+def _texts(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Articles whose text feeds per-row tokenising, spread over the cores."""
+    return spread(read_table(spark, data_dir, "articles", columns))
+
+
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cp.labelled_documents(read_table(spark, data_dir, "corpus_files", ["path", "content"]))
+    return cp.labelled_documents(spread(read_table(spark, data_dir, "corpus_files", ["path", "content"])))
 
 
 def train_topic_model(spark: SparkSession, data_dir: str) -> nb.TopicModel:
@@ -138,13 +143,13 @@ def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article and topic, the Naive Bayes log score."""
-    a = _articles(spark, data_dir, ["id", "articletext"])
+    a = _texts(spark, data_dir, ["id", "articletext"])
     return nb.explode_scores(nb.score_documents(train_topic_model(spark, data_dir), a))
 
 
 def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely topic of every article."""
-    a = _articles(spark, data_dir, ["id", "articletext"])
+    a = _texts(spark, data_dir, ["id", "articletext"])
     return nb.predict_topics(train_topic_model(spark, data_dir), a)
 
 
@@ -164,7 +169,7 @@ def _store(spark: SparkSession, data_dir: str, job: str) -> ArticleStore:
 def classify_pending_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label pending articles by model and business rules, and store the labels."""
     cols = ["id", "articletext", "category", "parentcategory", "crawleddatetime", "classifiedcategory"]
-    pending = art.filter_pending(_articles(spark, data_dir, cols))
+    pending = spread(art.filter_pending(_articles(spark, data_dir, cols)))
     labelled = label_pending(train_topic_model(spark, data_dir), pending).select("id", "classifiedcategory", "model_label")
     store = _store(spark, data_dir, "classify")
     store.update_categories(labelled, batch=1)
@@ -181,7 +186,7 @@ def entry_newest_pending_topics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def classify_pending_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every pending article with its Naive Bayes topic (no rules) and store it."""
-    pending = art.filter_pending(_articles(spark, data_dir, ["id", "articletext", "classifiedcategory"]))
+    pending = spread(art.filter_pending(_articles(spark, data_dir, ["id", "articletext", "classifiedcategory"])))
     labels = nb.predict_topics(train_topic_model(spark, data_dir), pending).select(
         "id", F.col("label").alias("classifiedcategory")
     )
@@ -215,7 +220,7 @@ def save_and_reload_topic_model(spark: SparkSession, data_dir: str) -> DataFrame
     path = f"{run_folder(spark, 'topic-model')}/model"
     nb.save_model(train_topic_model(spark, data_dir), path)
     reloaded = nb.load_model(spark, path)
-    a = _articles(spark, data_dir, ["id", "articletext"])
+    a = _texts(spark, data_dir, ["id", "articletext"])
     pred = nb.predict_topics(reloaded, a)
     return pred.join(F.broadcast(reloaded.priors.select("label", "label_index")), "label").select(
         "id", "label", "label_index"
@@ -245,7 +250,7 @@ def classify_backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_letters_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letters-only words of each article and the stemmed, stop-word-free text."""
-    a = _articles(spark, data_dir, ["id", "articletext"])
+    a = _texts(spark, data_dir, ["id", "articletext"])
     return rf.cleaned_words(a, "id", "articletext").select("id", "words", "cleaned")
 
 
@@ -257,7 +262,7 @@ def classify_pending_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     rf.save_forest(rf.train_forest(corpus), path)
     model = rf.load_forest(path)
     cols = ["id", "articletext", "category", "classifiedcategory"]
-    pending = rf.cleaned_words(art.filter_pending(_articles(spark, data_dir, cols)), "id", "articletext")
+    pending = rf.cleaned_words(spread(art.filter_pending(_articles(spark, data_dir, cols))), "id", "articletext")
     scored = art.gate_short_articles(rf.predict_forest(model, pending))
     labelled = art.apply_rules(scored, "forest_label").select("id", "classifiedcategory")
     _store(spark, data_dir, "classify-forest").update_categories(labelled, batch=1)

@@ -80,6 +80,26 @@ SCHEMAS: dict[str, T.StructType] = {
 
 ARTICLE_COLUMNS = [f.name for f in SCHEMAS["articles"].fields]
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A table read from a few large files (or single row groups) yields fewer
+    splits than cores and is spread round-robin; a table read from many files
+    already has enough splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def key_partitions(df: DataFrame) -> int:
+    """Partition count for hash-partitioning ``df`` by a key before CPU-heavy
+    work: its input splits (sized by the file reader) but at least one per core.
+    An explicit count keeps adaptive execution from merging such partitions
+    because they are small in bytes."""
+    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -108,5 +128,9 @@ def read_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Keep one row per ``snapshot_id``; repeated deliveries are exact copies."""
-    return snapshots.dropDuplicates(["snapshot_id"])
+    """Keep one row per ``snapshot_id``; repeated deliveries are exact copies.
+
+    The shuffle by snapshot id gets an explicit partition count so that the
+    document parsing that follows stays spread over the cores.
+    """
+    return snapshots.repartition(key_partitions(snapshots), "snapshot_id").dropDuplicates(["snapshot_id"])
