@@ -1,8 +1,10 @@
 """The Porter (1980) suffix-stripping stemmer, steps 1a to 5b, as in the paper.
 
-This is a per-word helper. Jobs never call it per occurrence: they stem the
-distinct vocabulary once (see ``newsframe.operators.terms.stem_table``) and join
-the stems back, so its cost grows with the vocabulary, not the text.
+This is a per-word helper. Jobs stem each document's term array in place
+through an Arrow-batched Pandas UDF that remembers the words of its batch, so
+a word is stemmed about once per batch and no shuffle by term is needed (a
+shuffle by term would send every occurrence of a very common word to one
+task). The vocabulary report stems the distinct terms once.
 
 The module imports nothing, so it is shipped to Python workers by value and
 executors need no installed copy of the package.
@@ -154,3 +156,22 @@ def porter_stem(word: str) -> str:
 def stem_series(words):
     """Stem a pandas Series of words (the body of the vocabulary's Pandas UDF)."""
     return words.map(porter_stem)
+
+
+def stem_array_series(arrays):
+    """Stem every word of each array in a pandas Series of word arrays, keeping
+    order; a NULL array stays NULL. Words already met in the batch are looked up."""
+    memo = {}
+
+    def stem_all(words):
+        if words is None:
+            return None
+        out = []
+        for w in words:
+            stem = memo.get(w)
+            if stem is None:
+                stem = memo[w] = porter_stem(w)
+            out.append(stem)
+        return out
+
+    return arrays.map(stem_all)

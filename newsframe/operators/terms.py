@@ -1,10 +1,11 @@
-"""Term pipelines: tokenise, drop stop words, stem through a vocabulary table and
-count terms in hash buckets.
-
-Stemming is a vocabulary job: the distinct terms are stemmed once and the
-stems are joined back to the term occurrences. Adaptive execution picks a
-broadcast join when the vocabulary is small and a shuffle join (with skew
-splitting for very frequent terms) when it is not.
+"""Term pipelines: tokenise, drop stop words, stem and count terms in hash
+buckets.
+
+Stemming runs inside each document's row on its term array (an Arrow-batched
+Pandas UDF that stems each distinct word of a batch once), so the pipelines
+stay narrow up to the per-document bucket count: no shuffle by term, whose
+most common words would each land in one task, and no regrouping of the
+documents. The vocabulary report stems the distinct terms of the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ from newsframe.functions.text import (
 
 cloudpickle.register_pickle_by_value(porter)
 _stem_batch = F.pandas_udf(porter.stem_series, T.StringType())
+_stem_arrays = F.pandas_udf(porter.stem_array_series, T.ArrayType(T.StringType()))
+
+
+def stem_arrays(terms: Column) -> Column:
+    """Each term of an array replaced by its Porter stem, in order (NULL stays NULL)."""
+    return _stem_arrays(terms)
 
 
 def tokenize_documents(docs: DataFrame, text_col: str = "text", out: str = "terms") -> DataFrame:
@@ -48,12 +55,6 @@ def explode_terms(df: DataFrame, keys: list[str], terms_col: str = "terms") -> D
     return df.select(*keys, F.posexplode(terms_col).alias("pos", "term"))
 
 
-def stem_table(occurrences: DataFrame, term_col: str = "term") -> DataFrame:
-    """Vocabulary table ``(term, stem)`` over the distinct terms of ``occurrences``."""
-    vocab = occurrences.select(F.col(term_col).alias("term")).distinct()
-    return vocab.withColumn("stem", _stem_batch(F.col("term")))
-
-
 def stem_vocabulary(occurrences: DataFrame, doc_key: str) -> DataFrame:
     """Every distinct term with its stem, document frequency and total count."""
     stats = occurrences.groupBy("term").agg(
@@ -62,31 +63,9 @@ def stem_vocabulary(occurrences: DataFrame, doc_key: str) -> DataFrame:
     return stats.withColumn("stem", _stem_batch(F.col("term"))).select("term", "stem", "docs", "occurrences")
 
 
-def stem_occurrences(occurrences: DataFrame, term_col: str = "term") -> DataFrame:
-    """Add ``stem`` to term occurrences by joining the vocabulary's stems."""
-    stems = stem_table(occurrences, term_col).withColumnRenamed("term", term_col)
-    return occurrences.join(stems, term_col, "inner")
-
-
-def restem_arrays(df: DataFrame, key: str, terms_col: str, out: str) -> DataFrame:
-    """Replace each term of an array column by its stem, keeping order.
-
-    The array is exploded, stemmed through the vocabulary and regrouped per
-    ``key`` (ordered by position); rows with empty or NULL arrays keep an empty
-    array, or NULL when the input was NULL.
-    """
-    occ = explode_terms(df, [key], terms_col)
-    stemmed = stem_occurrences(occ)
-    grouped = stemmed.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "stem"))).alias("_ps")
-    )
-    rejoined = df.join(grouped, key, "left")
-    return rejoined.withColumn(
-        out,
-        F.when(F.col(terms_col).isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.transform("_ps", lambda s: s["stem"]), F.array().cast("array<string>"))
-        ),
-    ).drop("_ps")
+def restem_arrays(df: DataFrame, terms_col: str, out: str) -> DataFrame:
+    """Add ``out``: the terms of ``terms_col`` replaced by their stems, in order."""
+    return df.withColumn(out, stem_arrays(F.col(terms_col)))
 
 
 def bucket_counts(stemmed: DataFrame, keys: list[str], num_features: int = NUM_FEATURES) -> DataFrame:
@@ -102,4 +81,6 @@ def stemmed_terms(docs: DataFrame, keys: list[str], text: Column) -> DataFrame:
     """Occurrences ``keys, pos, term, stem`` of the Naive Bayes terms of ``text``
     after stop-word removal."""
     terms = docs.select(*keys, drop_stop_words(naive_bayes_terms(text)).alias("terms"))
-    return stem_occurrences(explode_terms(terms, keys))
+    pairs = terms.select(*keys, F.arrays_zip(F.col("terms"), stem_arrays(F.col("terms")).alias("stems")).alias("_z"))
+    occ = pairs.select(*keys, F.posexplode("_z").alias("pos", "_t"))
+    return occ.select(*keys, "pos", F.col("_t.terms").alias("term"), F.col("_t.stems").alias("stem"))
