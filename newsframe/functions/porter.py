@@ -154,8 +154,9 @@ def porter_stem(word: str) -> str:
 
 
 def stem_series(words):
-    """Stem a pandas Series of words (the body of the vocabulary's Pandas UDF)."""
-    return words.map(porter_stem)
+    """Stem a pandas Series of words, each distinct word of the batch once."""
+    stems = {w: porter_stem(w) for w in words.unique()}
+    return words.map(stems)
 
 
 def stem_array_series(arrays):

@@ -1,10 +1,11 @@
 """Term pipelines: tokenise, drop stop words, stem and count terms in hash
 buckets.
 
-Stemming runs inside each document's row on its term array (an Arrow-batched
-Pandas UDF that stems each distinct word of a batch once), so the pipelines
-stay narrow up to the per-document bucket count: no shuffle by term, whose
-most common words would each land in one task, and no regrouping of the
+Stemming runs where the words are (Arrow-batched Pandas UDFs that stem each
+distinct word of a batch once): on term occurrences in the Naive Bayes path
+and on each document's word array in the forest path. The pipelines stay
+narrow up to the per-document bucket count: no shuffle by term, whose most
+common words would each land in one task, and no regrouping of the
 documents. The vocabulary report stems the distinct terms of the corpus.
 """
 
@@ -80,7 +81,8 @@ def bucket_counts(stemmed: DataFrame, keys: list[str], num_features: int = NUM_F
 def stemmed_terms(docs: DataFrame, keys: list[str], text: Column) -> DataFrame:
     """Occurrences ``keys, pos, term, stem`` of the Naive Bayes terms of ``text``
     after stop-word removal."""
+    # Explode first and stem the single words: a stemmed array under the explode
+    # would be computed twice, since Spark also filters on the exploded array.
     terms = docs.select(*keys, drop_stop_words(naive_bayes_terms(text)).alias("terms"))
-    pairs = terms.select(*keys, F.arrays_zip(F.col("terms"), stem_arrays(F.col("terms")).alias("stems")).alias("_z"))
-    occ = pairs.select(*keys, F.posexplode("_z").alias("pos", "_t"))
-    return occ.select(*keys, "pos", F.col("_t.terms").alias("term"), F.col("_t.stems").alias("stem"))
+    occ = explode_terms(terms, keys)
+    return occ.withColumn("stem", _stem_batch(F.col("term")))
