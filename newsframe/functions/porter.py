@@ -154,9 +154,10 @@ def porter_stem(word: str) -> str:
 
 
 def stem_series(words):
-    """Stem a pandas Series of words, each distinct word of the batch once."""
-    stems = {w: porter_stem(w) for w in words.unique()}
-    return words.map(stems)
+    """Stem a pandas Series of words, each distinct word of the batch once
+    (NULL stays NULL)."""
+    stems = {w: porter_stem(w) for w in words.dropna().unique()}
+    return words.map(stems.get)
 
 
 def stem_array_series(arrays):

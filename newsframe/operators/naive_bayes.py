@@ -148,16 +148,18 @@ def score_documents(model: TopicModel, docs: DataFrame, doc_key: str = "id", tex
     Every document gets every label; one without terms scores its priors.
     """
     keyed = docs.select(F.col(doc_key).alias("_doc"), F.col(text_col).alias("_text"))
-    occ = stemmed_terms(keyed, ["_doc"], F.col("_text")).withColumn(
+    # The outer explode keeps documents without terms (one row, NULL term) in
+    # the same pass, so they still get a score from the priors alone.
+    occ = stemmed_terms(keyed, ["_doc"], F.col("_text"), outer=True).withColumn(
         "bucket", term_bucket(F.col("stem"), model.num_features)
     )
     n = len(model.labels)
     deltas = _bucket_deltas(model)
     contrib = occ.join(F.broadcast(deltas), "bucket", "left").select(
-        "_doc", F.lit(1).alias("_n"), *[F.coalesce(F.col(f"d{i}"), F.lit(0.0)).alias(f"d{i}") for i in range(n)]
+        "_doc", F.col("term").isNotNull().cast("int").alias("_n"),
+        *[F.coalesce(F.col(f"d{i}"), F.lit(0.0)).alias(f"d{i}") for i in range(n)],
     )
-    zero = keyed.select("_doc", F.lit(0).alias("_n"), *[F.lit(0.0).alias(f"d{i}") for i in range(n)])
-    per_doc = zero.unionByName(contrib).groupBy("_doc").agg(
+    per_doc = contrib.groupBy("_doc").agg(
         F.sum("_n").alias("_t"), *[F.sum(f"d{i}").alias(f"d{i}") for i in range(n)]
     )
     scores = F.array(*[

@@ -51,9 +51,11 @@ def clean_letters_only(docs: DataFrame, text_col: str = "articletext", out: str
     return docs.withColumn(out, letter_words(F.col(text_col)))
 
 
-def explode_terms(df: DataFrame, keys: list[str], terms_col: str = "terms") -> DataFrame:
-    """One row per term occurrence: keys, ``pos`` and ``term``."""
-    return df.select(*keys, F.posexplode(terms_col).alias("pos", "term"))
+def explode_terms(df: DataFrame, keys: list[str], terms_col: str = "terms", outer: bool = False) -> DataFrame:
+    """One row per term occurrence: keys, ``pos`` and ``term``; with ``outer``
+    a row without terms gives one row with ``pos`` and ``term`` NULL."""
+    explode = F.posexplode_outer if outer else F.posexplode
+    return df.select(*keys, explode(terms_col).alias("pos", "term"))
 
 
 def stem_vocabulary(occurrences: DataFrame, doc_key: str) -> DataFrame:
@@ -78,11 +80,12 @@ def bucket_counts(stemmed: DataFrame, keys: list[str], num_features: int = NUM_F
     )
 
 
-def stemmed_terms(docs: DataFrame, keys: list[str], text: Column) -> DataFrame:
+def stemmed_terms(docs: DataFrame, keys: list[str], text: Column, outer: bool = False) -> DataFrame:
     """Occurrences ``keys, pos, term, stem`` of the Naive Bayes terms of ``text``
-    after stop-word removal."""
+    after stop-word removal; with ``outer`` a document without terms keeps one
+    row with NULL ``pos``, ``term`` and ``stem``."""
     # Explode first and stem the single words: a stemmed array under the explode
     # would be computed twice, since Spark also filters on the exploded array.
     terms = docs.select(*keys, drop_stop_words(naive_bayes_terms(text)).alias("terms"))
-    occ = explode_terms(terms, keys)
+    occ = explode_terms(terms, keys, outer=outer)
     return occ.withColumn("stem", _stem_batch(F.col("term")))
