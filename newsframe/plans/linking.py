@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from newsframe.operators import articles as art
 from newsframe.operators import entities as ent
-from newsframe.session import run_folder
+from newsframe.session import checkpoint, run_folder
 from newsframe.sources import keyed as kf
 from newsframe.sources.annotated import read_tagged_corpus as parse_tagged_files
 from newsframe.sources.store import ArticleStore
@@ -59,11 +59,16 @@ def link_articles(articles: DataFrame, gazetteer: DataFrame, titles: DataFrame)
     """``(links, tagged)``: per article ``id, links, wikilinks`` (an empty array
     and '' when nothing resolves), and the tagged articles."""
     tagged = tag_articles(articles, gazetteer)
+    return links_from_tagged(tagged, titles), tagged
+
+
+def links_from_tagged(tagged: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per tagged article ``id, links, wikilinks``."""
     resolved = ent.resolve_entities(mention_rows(tagged), titles)
     links = ent.assemble_links(ent.first_link_per_type(resolved))
     empty = F.array().cast("array<struct<type:string,entity:string,url:string>>")
     out = tagged.select("id").join(links, "id", "left").withColumn("links", F.coalesce("links", empty))
-    return out.withColumn("wikilinks", ent.links_string(F.col("links"))), tagged
+    return out.withColumn("wikilinks", ent.links_string(F.col("links")))
 
 
 def _store(spark: SparkSession, data_dir: str, job: str) -> ArticleStore:
@@ -137,8 +142,14 @@ def first_link_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_entities_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every pending article, store the links and the entity buckets."""
-    links, tagged = link_articles(_pending(spark, data_dir), _gazetteer(spark, data_dir), _titles(spark, data_dir))
+    """Link every pending article, store the links and the entity buckets.
+
+    The tagged tokens feed both outputs, so they are checkpointed once (to the
+    shared checkpoint folder, keeping their partitioning by id) instead of
+    being tagged twice.
+    """
+    tagged = checkpoint(tag_articles(_pending(spark, data_dir), _gazetteer(spark, data_dir)).select("id", "tokens", "tags"))
+    links = links_from_tagged(tagged, _titles(spark, data_dir))
     written = _write_links(spark, data_dir, links, "link", batch=1)
     b = ent.entity_buckets(ent.chunk_mentions())
     buckets = tagged.select("id", b["persons"].alias("persons"), b["places"].alias("places"), b["organizations"].alias("organizations"))
