@@ -29,7 +29,7 @@ def store_step(df: DataFrame, job: str) -> DataFrame:
     tasks, not the whole chain, and nothing is computed twice.
     """
     folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
