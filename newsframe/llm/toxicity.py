@@ -15,7 +15,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,8 +131,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
 def toxic_spans(text: bytes, chances: np.ndarray) -> list[dict[str, int]]:
     """Character offsets of each run of words that are more likely toxic than not."""
     spans: list[dict[str, int]] = []
-    last = at = characters = -2
-    at = characters = 0
+    last, at, characters = -2, 0, 0
     for number, word in enumerate(re.finditer(rb"[^\x20\x09-\x0D]+", text)):
         if chances[number] < 0.5:
             continue
@@ -146,6 +145,39 @@ def toxic_spans(text: bytes, chances: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
+def _scorer(model: bytes) -> Callable[[pa.Array], tuple[np.ndarray, list]]:
+    """A function from a column of texts to their scores and toxic spans."""
+    values = np.frombuffer(zlib.decompress(model), dtype=np.float32).astype(np.float64)
+    known, transitions, document = WordScores(values[:SLOTS]), values[SLOTS:SLOTS + 4].reshape(2, 2), values[SLOTS + 4:]
+
+    def judged(texts: list[bytes], emissions: list[np.ndarray]) -> tuple[np.ndarray, list]:
+        lengths = np.array([len(one) for one in emissions], dtype=np.int64)
+        chances = run_chain(np.concatenate(emissions), lengths, transitions).marginals()
+        spans = [
+            toxic_spans(text, own) if (own >= 0.5).any() else []
+            for text, own in zip(texts, np.split(chances, np.cumsum(lengths)[:-1]))
+        ]
+        return logistic(document_features(chances, lengths), document), spans
+
+    def score(column: pa.Array) -> tuple[np.ndarray, list]:
+        scores: list[np.ndarray] = [np.empty(0)]
+        spans: list = []
+        texts, emissions, held = [], [], 0
+        for number, text in enumerate(byte_values(column), 1):
+            words = text.split()
+            texts.append(text)
+            emissions.append(np.fromiter((known[word] for word in words), dtype=np.float64, count=len(words)))
+            held += len(words)
+            if held >= WORDS_AT_ONCE or number == len(column):
+                some, where = judged(texts, emissions)
+                scores.append(some)
+                spans += where
+                texts, emissions, held = [], [], 0
+        return np.concatenate(scores), spans
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
     """Toxicity of every document: ``doc_id``, ``score``, ``predicted``, ``spans``.
 
@@ -154,42 +186,31 @@ def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
     text counts. Null and blank texts score like any text without a toxic word,
     repeated rows score alike, and an empty table gives no rows.
     """
-    kind = "array<struct<start:int,end:int>>"
+    shape = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = np.frombuffer(zlib.decompress(model), dtype=np.float32).astype(np.float64)
-        scores, transitions, document = WordScores(values[:SLOTS]), values[SLOTS:SLOTS + 4].reshape(2, 2), values[SLOTS + 4:]
-
-        def judged(ids: list[int | None], texts: list[bytes], emissions: list[np.ndarray]) -> pa.RecordBatch:
-            lengths = np.array([len(one) for one in emissions], dtype=np.int64)
-            chances = run_chain(np.concatenate(emissions), lengths, transitions).marginals()
-            score = logistic(document_features(chances, lengths), document)
-            spans = [
-                toxic_spans(text, own) if (own >= 0.5).any() else []
-                for text, own in zip(texts, np.split(chances, np.cumsum(lengths)[:-1]))
-            ]
-            shape = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            return pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(spans, shape)],
+        score = _scorer(model)
+        for batch in batches:
+            scores, spans = score(batch.column("text"))
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(spans, shape)],
                 names=["doc_id", "score", "predicted", "spans"],
             )
 
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    return rows.mapInArrow(run, "doc_id long, score double, predicted int, spans array<struct<start:int,end:int>>")
+
+
+def without_toxic(docs: DataFrame, model: bytes) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose texts are not predicted to be toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(model)
         for batch in batches:
-            ids, texts, emissions, held = [], [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), byte_values(batch.column("text"))):
-                words = text.split()
-                ids.append(doc_id)
-                texts.append(text)
-                emissions.append(np.fromiter((scores[word] for word in words), dtype=np.float64, count=len(words)))
-                held += len(words)
-                if held >= WORDS_AT_ONCE:
-                    yield judged(ids, texts, emissions)
-                    ids, texts, emissions, held = [], [], [], 0
-            if ids:
-                yield judged(ids, texts, emissions)
+            scores, _ = score(batch.column(batch.num_columns - 1))
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(scores < 0.5))
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    return rows.mapInArrow(run, f"doc_id long, score double, predicted int, spans {kind}")
+    return docs.select("*", text_bytes()).mapInArrow(run, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
