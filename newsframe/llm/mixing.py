@@ -58,25 +58,42 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
 def fit_counts(lengths: list[int], counts: list[int], budget: int, search_words: int = SEARCH_WORDS) -> list[int]:
     """How many documents of each length to take so that their words come nearest to ``budget``.
 
-    All lengths are first filled in proportion. What is then missing is placed
-    by bounded-knapsack dynamic programming: for each sum of words it keeps the
-    length that reached it first and how many documents of it, which leads back
-    to the choice.
+    All lengths are filled in proportion, and the words still missing are placed
+    by an exact search. If the documents left over can't make up the difference,
+    up to ``search_words`` are given back and the search decides on those as well,
+    which makes it exact for budgets up to that size.
     """
     total = sum(length * number for length, number in zip(lengths, counts))
     if budget >= total:
         return list(counts)
-    taken = [number * budget // total for number in counts]
-    missing = budget - sum(length * number for length, number in zip(lengths, taken))
-    longest_first = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    for i in longest_first:
-        if missing <= search_words:
+    best: tuple[int, list[int]] | None = None
+    for given_back in (0, search_words):
+        filled = max(0, budget - given_back)
+        taken = [number * filled // total for number in counts]
+        missing = budget - sum(length * number for length, number in zip(lengths, taken))
+        for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+            if missing <= 2 * search_words:
+                break
+            if taken[i] < counts[i] and lengths[i] <= missing:
+                taken[i] += 1
+                missing -= lengths[i]
+        off = _place(lengths, counts, taken, missing)
+        if best is None or off < best[0]:
+            best = off, taken
+        if not off:
             break
-        if taken[i] < counts[i] and lengths[i] <= missing:
-            taken[i] += 1
-            missing -= lengths[i]
-    spare = [i for i in longest_first if taken[i] < counts[i]]
-    top = missing + lengths[spare[-1]]
+    return best[1]
+
+
+def _place(lengths: list[int], counts: list[int], taken: list[int], missing: int) -> int:
+    """Add the documents to ``taken`` whose words come nearest to ``missing``; return how far off they are.
+
+    Bounded-knapsack dynamic programming: for each sum of words it keeps the length
+    that reached it first and how many documents of it, which leads back to the
+    choice.
+    """
+    spare = [i for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]) if taken[i] < counts[i]]
+    top = missing + min(missing, lengths[spare[0]])
     reached = np.zeros(top + 1, dtype=bool)
     reached[0] = True
     by_length = np.zeros(top + 1, dtype=np.int64)
@@ -94,12 +111,13 @@ def fit_counts(lengths: list[int], counts: list[int], budget: int, search_words:
             reached |= new
             by_length[new], by_number[new] = i, number
     sums = np.flatnonzero(reached)
-    best = int(sums[np.argmin(np.abs(sums - missing))])
-    while best:
-        i, number = int(by_length[best]), int(by_number[best])
+    nearest = int(sums[np.argmin(np.abs(sums - missing))])
+    left = nearest
+    while left:
+        i, number = int(by_length[left]), int(by_number[left])
         taken[i] += number
-        best -= number * lengths[i]
-    return taken
+        left -= number * lengths[i]
+    return abs(nearest - missing)
 
 
 def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
