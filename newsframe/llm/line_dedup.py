@@ -11,21 +11,22 @@ exact and compares only lines that can match:
 2. Lines with equal word sets are grouped; only the first of each goes on.
 3. Two matching lines must share a word among their first few (prefix filter),
    have similar sizes (length filter) and enough words left behind the shared
-   one (positional filter).
+   one (positional filter). Each word also sets one of 64 bits for its line, and
+   bits that differ stand for words that differ, which bounds what two lines can
+   share.
 4. Pairs that pass are verified on the words themselves.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsframe.llm.corpus import GAP, read_corpus, store_step
 
 THRESHOLD = 0.8
-COUNT_SLOTS = 1 << 16
+COUNT_SLOTS = 1 << 20
+_SLOTS_AT_ONCE = 1 << 10
 _HASH_BITS = 56
 
 
@@ -37,14 +38,27 @@ def _slot(hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(COUNT_SLOTS)).cast("int")
 
 
+def _bit(hashed: Column) -> Column:
+    """One of 64 bits, by the lowest six bits of a hash."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int"))
+
+
 def _commonness(docs: DataFrame) -> Column:
-    """For each slot, four times the binary logarithm of its words' count, as an array."""
+    """For each slot a character whose code follows the logarithm of its words' count.
+
+    The table has one byte for each slot, whatever the size of the corpus.
+    """
     words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().collect()
-    table = [0] * COUNT_SLOTS
-    for slot, number in counts:
-        table[slot] = int(4 * math.log2(number))
-    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<int>")
+    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.count("*").alias("number"))
+    level = F.char(F.lit(33) + F.floor(2 * F.log2("number")).cast("int"))
+    stretches = counts.groupBy(F.floor(F.col("slot") / _SLOTS_AT_ONCE).alias("stretch")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.pmod("slot", F.lit(_SLOTS_AT_ONCE)), level))).alias("levels"))
+    filled = F.array_join(F.transform(
+        F.sequence(F.lit(0), F.lit(_SLOTS_AT_ONCE - 1)), lambda at: F.coalesce(F.try_element_at("levels", at), F.lit(" "))), "")
+    table = bytearray(b" " * COUNT_SLOTS)
+    for stretch, levels in stretches.select("stretch", filled).collect():
+        table[stretch * _SLOTS_AT_ONCE:(stretch + 1) * _SLOTS_AT_ONCE] = levels.encode()
+    return F.lit(bytes(table))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -59,14 +73,17 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
     low = F.lit((1 << _HASH_BITS) - 1)
     rare_first = F.transform(
         F.transform("words", lambda word: F.xxhash64(word)),
-        lambda value: F.shiftleft(F.get(common, _slot(value)).cast("long"), _HASH_BITS).bitwiseOR(value.bitwiseAND(low)),
+        lambda value: F.shiftleft(
+            F.ascii(F.substring(common, _slot(value) + 1, F.lit(1)).cast("string")).cast("long"), _HASH_BITS).bitwiseOR(value.bitwiseAND(low)),
     )
     size = F.size("ordered")
+    bits = F.aggregate(
+        "ordered", F.lit(0).cast("long"), lambda found, value: found.bitwiseOR(_bit(value)))
     return (
         _lines(docs).select("doc_id", "line", rare_first.alias("ordered"))
         .select("doc_id", "line", F.sort_array(F.array_distinct("ordered")).alias("ordered"))
         .select(
-            "doc_id", "line", size.alias("size"),
+            "doc_id", "line", size.alias("size"), bits.alias("bits"),
             F.xxhash64("ordered").alias("mark"), F.xxhash64(F.lit(1), "ordered").alias("mark2"),
             F.slice("ordered", F.lit(1), (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")).alias("prefix"),
         )
@@ -74,15 +91,20 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(first: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of lines, the earlier one first, that the three filters let through."""
-    tokens = first.select("at", "size", F.posexplode("prefix").alias("place", "token"))
+    """Pairs of lines, the earlier one first, that the filters let through."""
+    tokens = first.select("at.doc_id", "at.line", "size", "bits", F.posexplode("prefix").alias("place", "token"))
     a, b = tokens.alias("a"), tokens.alias("b")
-    shorter, longer = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    reachable = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9
+    earlier, later = F.struct("a.doc_id", "a.line"), F.struct("b.doc_id", "b.line")
+    total = F.col("a.size") + F.col("b.size")
+    shared = F.least(
+        F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"),
+        (total - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2,
+    )
+    alike = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9
+    enough = shared >= total * (threshold / (1 + threshold)) - 1e-9
     return (
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.at") < F.col("b.at")) & (shorter >= longer * threshold - 1e-9) & (reachable >= needed))
-        .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")).distinct()
+        a.join(b, (F.col("a.token") == F.col("b.token")) & (earlier < later) & alike & enough)
+        .select(earlier.alias("earlier"), later.alias("later")).distinct()
     )
 
 
@@ -98,10 +120,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     lines = store_step(_prefixes(docs, threshold), "line_dedup")
     at = F.struct("doc_id", "line")
-    first = store_step(
-        lines.groupBy("mark", "mark2").agg(F.min(at).alias("at"), F.first("size").alias("size"), F.first("prefix").alias("prefix")),
-        "line_dedup",
-    )
+    first = lines.groupBy("mark", "mark2").agg(
+        F.min(at).alias("at"), *[F.first(name).alias(name) for name in ("size", "bits", "prefix")])
     pairs = store_step(_candidates(first, threshold), "line_dedup")
 
     ends = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()

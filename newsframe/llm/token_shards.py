@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,44 +34,26 @@ SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192
 ORDER_KEY = 42
 ROUNDS = 6
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The pre-splitting pattern that the vocabulary was made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ends each sequence in a shard file, as a token 0 that readers cut off.
 RECORD_END = "\0\0"
-KNOWN_PIECES = 1 << 20
+SEQUENCES_AT_ONCE = 1024
 
-# A space between two other white space characters: not a place to cut a text.
-_LOOSE_SPACE = re.compile(r"\s \s")
 
+@lru_cache(maxsize=1)
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, bytes]:
+    """The tokenizer and the two bytes of its end-of-text token."""
+    known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+    return encoding, len(known).to_bytes(2, "little")
 
-class Pieces(dict):
-    """Token bytes (16 bits each, little-endian) of pieces of text met so far."""
-
-    def __init__(self, ranks: bytes):
-        super().__init__()
-        known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.end = len(known).to_bytes(2, "little")
-        self.encoding = tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        self[piece] = tokens = np.array(self.encoding.encode_ordinary(piece), dtype="<u2").tobytes()
-        return tokens
-
-    def encode(self, text: str) -> bytes:
-        """Tokens of a text. No token reaches over a single space to the left, so
-        the text can be cut before each and words seen before need no new work."""
-        if _LOOSE_SPACE.search(text):
-            return np.array(self.encoding.encode_ordinary(text), dtype="<u2").tobytes()
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + piece] for piece in rest])
 
-
-@lru_cache(maxsize=1)
-def _pieces(ranks: bytes) -> Pieces:
-    return Pieces(ranks)
+def encode(text: str, ranks: bytes) -> bytes:
+    """The text's tokens and an end-of-text token, 16 bits each, little-endian."""
+    encoding, end = _encoding(ranks)
+    return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes() + end
 
 
 def tokenise(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -79,9 +61,9 @@ def tokenise(docs: DataFrame, ranks: bytes) -> DataFrame:
     place in the task's output: ``part`` and ``start``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, part, start = _pieces(ranks), TaskContext.get().partitionId(), 0
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            tokens = [pieces.encode(text.decode("utf-8", "replace")) + pieces.end for text in byte_values(batch.column("text"))]
+            tokens = [encode(text.decode("utf-8", "replace"), ranks) for text in byte_values(batch.column("text"))]
             lengths = np.array([len(one) // 2 for one in tokens], dtype=np.int64)
             starts = start + np.cumsum(lengths) - lengths
             start += int(lengths.sum())
@@ -113,7 +95,10 @@ def slots(sequences: np.ndarray, number: int, key: int = ORDER_KEY) -> np.ndarra
 
 
 def _pieces_in_slots(number: int, sequence_tokens: int, key: int):
-    """Cut documents where sequences end and give each piece its sequence's slot."""
+    """Cut documents where sequences end and give each piece its sequence's slot.
+
+    Tokens, if wanted, are compressed for their way through the shuffle.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +114,10 @@ def _pieces_in_slots(number: int, sequence_tokens: int, key: int):
             names = ["doc_id", "doc_token", "slot", "token", "n_tokens"]
             if "tokens" in batch.schema.names:
                 texts = batch.column("tokens")
-                cut = (texts[int(r)].as_py()[2 * s:2 * (s + n)] for r, s, n in zip(row, start - place[row], end - start))
+                cut = (
+                    zstandard.compress(texts[int(r)].as_py()[2 * s:2 * (s + n)])
+                    for r, s, n in zip(row, start - place[row], end - start)
+                )
                 columns.append(pa.array(cut, pa.binary()))
                 names.append("tokens")
             yield pa.record_batch(columns, names=names)
@@ -137,6 +125,33 @@ def _pieces_in_slots(number: int, sequence_tokens: int, key: int):
     return run
 
 
+def _join_pieces(sequence_tokens: int, end: bytes):
+    """Put the pieces of each slot together; rows come sorted by slot and token."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots_done: list[int] = []
+        sequences: list[bytes] = []
+
+        def finished(number: int) -> pa.RecordBatch:
+            whole = [one + end * (sequence_tokens - len(one) // 2) for one in sequences[:number]]
+            columns = [pa.array(slots_done[:number], pa.int64()), pa.array(whole, pa.binary())]
+            del slots_done[:number], sequences[:number]
+            return pa.record_batch(columns, names=["slot", "value"])
+
+        for batch in batches:
+            for slot, piece in zip(batch.column("slot").to_pylist(), byte_values(batch.column("tokens"))):
+                if slots_done and slots_done[-1] == slot:
+                    sequences[-1] += zstandard.decompress(piece)
+                    continue
+                if len(sequences) > SEQUENCES_AT_ONCE:
+                    yield finished(SEQUENCES_AT_ONCE)
+                slots_done.append(slot)
+                sequences.append(zstandard.decompress(piece))
+        yield finished(len(sequences))
+
+    return run
+
+
 def write_shards(
     docs: DataFrame, ranks: bytes, folder: str,
     sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, key: int = ORDER_KEY,
@@ -167,16 +182,13 @@ def write_shards(
     kinds = "doc_id long, doc_token long, slot long, token long, n_tokens long"
     shard = F.floor(F.col("slot") / shard_sequences)
 
-    end = len(ranks.splitlines()).to_bytes(2, "little")
     pieces = placed.select("doc_id", "tokens", "length", "place").mapInArrow(cut, kinds + ", tokens binary")
-    whole = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("token", "tokens"))), F.lit(b""), lambda found, piece: F.concat(found, piece["tokens"]),
-    )
     (
         pieces.select(shard.alias("shard"), "slot", "token", "tokens").repartition("shard")
-        .groupBy("shard", "slot").agg(F.rpad(whole, 2 * sequence_tokens, F.lit(end)).cast("string").alias("value"))
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", "value")
+        .sortWithinPartitions("slot", "token").select("slot", "tokens")
+        .mapInArrow(_join_pieces(sequence_tokens, _encoding(ranks)[1]), "slot long, value binary")
+        .select(shard.alias("shard"), "slot", F.col("value").cast("string").alias("value"))
+        .sortWithinPartitions("shard", "slot").select("shard", "value")
         .write.partitionBy("shard").option("lineSep", RECORD_END).text(folder)
     )
     stride = 2 * sequence_tokens + len(RECORD_END)
