@@ -13,8 +13,12 @@ exact and compares only lines that can match:
    have similar sizes (length filter) and enough words left behind the shared
    one (positional filter). Each word also sets one of 64 bits for its line, and
    bits that differ stand for words that differ, which bounds what two lines can
-   share.
+   share. So do the words that their starts have in common.
 4. Pairs that pass are verified on the words themselves.
+
+Large groups of variants would still make a pair of every two. Their lines are held
+against the first line of the group before anything else, and a line that matches it
+is not compared again.
 """
 
 from __future__ import annotations
@@ -22,16 +26,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.llm.corpus import GAP, read_corpus, store_step
+from newsframe.llm.corpus import read_corpus, store_step
 
 THRESHOLD = 0.8
 COUNT_SLOTS = 1 << 20
+# Lines with a token in common above which they are first held against one of them.
+CROWD = 200
 _SLOTS_AT_ONCE = 1 << 10
 _HASH_BITS = 56
+_LOWEST_LEVEL = 33
+_OTHER_GAPS = r"[\t\x0B\f\r]"
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, GAP), "")
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` (from 1) and ``words`` of each line that has a word."""
+    # Splitting at one plain character is far cheaper than at a pattern.
+    plain = F.when(F.col("text").rlike(_OTHER_GAPS), F.regexp_replace("text", _OTHER_GAPS, " ")).otherwise(F.col("text"))
+    split = docs.select("doc_id", F.posexplode(F.split(plain, "\n")).alias("at", "text"))
+    words = F.array_remove(F.split("text", " "), "")
+    return split.select("doc_id", (F.col("at") + 1).alias("line"), words.alias("words")).where(F.size("words") > 0)
 
 
 def _slot(hashed: Column) -> Column:
@@ -48,27 +61,22 @@ def _commonness(docs: DataFrame) -> Column:
 
     The table has one byte for each slot, whatever the size of the corpus.
     """
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
+    words = _lines(docs).select(F.explode("words").alias("word"))
     counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.count("*").alias("number"))
-    level = F.char(F.lit(33) + F.floor(2 * F.log2("number")).cast("int"))
-    stretches = counts.groupBy(F.floor(F.col("slot") / _SLOTS_AT_ONCE).alias("stretch")).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.pmod("slot", F.lit(_SLOTS_AT_ONCE)), level))).alias("levels"))
-    filled = F.array_join(F.transform(
-        F.sequence(F.lit(0), F.lit(_SLOTS_AT_ONCE - 1)), lambda at: F.coalesce(F.try_element_at("levels", at), F.lit(" "))), "")
-    table = bytearray(b" " * COUNT_SLOTS)
-    for stretch, levels in stretches.select("stretch", filled).collect():
-        table[stretch * _SLOTS_AT_ONCE:(stretch + 1) * _SLOTS_AT_ONCE] = levels.encode()
-    return F.lit(bytes(table))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 1) and ``words`` of each line that has a word."""
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    return split.select("doc_id", (F.col("at") + 1).alias("line"), _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    every = docs.sparkSession.range(COUNT_SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(1).cast("long").alias("number"))
+    levels = counts.union(every).groupBy("slot").agg(
+        F.char(F.lit(_LOWEST_LEVEL) + F.floor(2 * F.log2(F.max("number"))).cast("int")).alias("level"))
+    stretches = levels.groupBy(F.floor(F.col("slot") / _SLOTS_AT_ONCE).alias("stretch")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("slot", "level")))["level"], "").alias("levels"))
+    return F.lit("".join(row.levels for row in stretches.orderBy("stretch").collect()).encode())
 
 
 def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
-    """Each line's size, a 128-bit mark of its word set, and the start of its ordered words."""
+    """Each line's size, a 128-bit mark of its word set, and the start of its ordered words.
+
+    A word that occurs once in the corpus can't be shared, so it is left out of the
+    start, though not of the places counted there.
+    """
     common = _commonness(docs)
     low = F.lit((1 << _HASH_BITS) - 1)
     rare_first = F.transform(
@@ -90,55 +98,94 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(first: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of lines, the earlier one first, that the filters let through."""
-    tokens = first.select("at.doc_id", "at.line", "size", "bits", F.posexplode("prefix").alias("place", "token"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    earlier, later = F.struct("a.doc_id", "a.line"), F.struct("b.doc_id", "b.line")
+def _can_match(threshold: float) -> Column:
+    """Length, positional and bit filter on two tokens, ``a`` of the earlier line and ``b``."""
     total = F.col("a.size") + F.col("b.size")
     shared = F.least(
         F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"),
         (total - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2,
     )
     alike = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9
-    enough = shared >= total * (threshold / (1 + threshold)) - 1e-9
+    return (F.col("a.at") < F.col("b.at")) & alike & (shared >= total * (threshold / (1 + threshold)) - 1e-9)
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of lines with a common token that the filters let through."""
     return (
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (earlier < later) & alike & enough)
-        .select(earlier.alias("earlier"), later.alias("later")).distinct()
+        earlier.alias("a").join(later.alias("b"), (F.col("a.token") == F.col("b.token")) & _can_match(threshold))
+        .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")).distinct()
     )
 
 
-def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Lines to remove, each with the first earlier line that it matches.
+def _enough_in_common(pairs: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose starts share enough words.
 
-    Returns ``doc_id``, ``line`` (from 1), ``first_doc_id``, ``first_line`` and
-    ``similarity``. Lines without a word are never removed, and so are null texts
-    and rows with a null id. Rows that repeat an id are one document to this
-    operator: their lines with equal numbers and words count once. An empty table
-    gives no rows.
+    Of the start that ends sooner in the common order, every shared word lies in the
+    other start as well. So these words and those behind it bound what the lines share.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    lines = store_step(_prefixes(docs, threshold), "line_dedup")
-    at = F.struct("doc_id", "line")
-    first = lines.groupBy("mark", "mark2").agg(
-        F.min(at).alias("at"), *[F.first(name).alias(name) for name in ("size", "bits", "prefix")])
-    pairs = store_step(_candidates(first, threshold), "line_dedup")
+    starts = first.select("at", F.struct("size", "prefix").alias("start"))
+    a, b = F.col("a"), F.col("b")
+    rest = F.when(F.element_at(a.prefix, -1) <= F.element_at(b.prefix, -1), a.size - F.size(a.prefix)).otherwise(b.size - F.size(b.prefix))
+    shared = F.size(F.array_intersect(a.prefix, b.prefix)) + rest
+    return (
+        pairs.join(starts.select(F.col("at").alias("earlier"), F.col("start").alias("a")), "earlier")
+        .join(starts.select(F.col("at").alias("later"), F.col("start").alias("b")), "later")
+        .where(shared >= (a.size + b.size) * (threshold / (1 + threshold)) - 1e-9)
+        .select("earlier", "later")
+    )
+
 
+def _matches(docs: DataFrame, first: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Of each later line (``at``) the first match among its pairs, by the words themselves."""
+    pairs = store_step(_enough_in_common(pairs, first, threshold), "line_dedup")
     ends = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
     texts = docs.join(ends.select("at.doc_id").distinct(), "doc_id", "left_semi")
-    sets = store_step(
-        _lines(texts).select(at.alias("at"), F.array_distinct("words").alias("words")).join(ends, "at", "left_semi"), "line_dedup",
+    sets = (
+        _lines(texts).select(F.struct("doc_id", "line").alias("at"), F.array_distinct("words").alias("words"))
+        .join(ends, "at", "left_semi")
     )
+    sets = store_step(sets, "line_dedup")
     shared = F.size(F.array_intersect("earlier_words", "later_words"))
     similarity = shared / (F.size("earlier_words") + F.size("later_words") - shared)
     near = (
         pairs.join(sets.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
         .join(sets.select(F.col("at").alias("later"), F.col("words").alias("later_words")), "later")
         .select("earlier", "later", similarity.alias("similarity")).where(F.col("similarity") >= threshold - 1e-9)
-        .groupBy("later").agg(F.min(F.struct("earlier", "similarity")).alias("match"))
+        .groupBy(F.col("later").alias("at")).agg(F.min(F.struct("earlier", "similarity")).alias("match"))
     )
+    return store_step(near, "line_dedup")
+
+
+def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Lines to remove, each with an earlier line that it matches.
+
+    Returns ``doc_id``, ``line`` (from 1), ``first_doc_id``, ``first_line`` and
+    ``similarity``. Lines without a word are never removed, and so are null texts
+    and rows with a null id. Rows that repeat an id are one document to this
+    operator: their lines with equal numbers and words count once. An empty table
+    gives no rows.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    lines = store_step(_prefixes(docs, threshold), "line_dedup")
+    at = F.struct("doc_id", "line")
+    first = store_step(lines.groupBy("mark", "mark2").agg(
+        F.min(at).alias("at"), *[F.first(name).alias(name) for name in ("size", "bits", "prefix")]), "line_dedup")
+    tokens = (
+        first.select("at", "size", "bits", F.posexplode("prefix").alias("place", "token"))
+        .where(F.shiftright("token", _HASH_BITS) > _LOWEST_LEVEL)
+    )
+
+    # Many lines with a token in common are mostly variants of one line. Each is held
+    # against the first of them, and those that match it need no other partner.
+    crowded = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD).select("token")
+    crowd = tokens.join(crowded, "token")
+    leaders = crowd.groupBy("token").agg(F.min(F.struct("at", "size", "bits", "place")).alias("first")).select("token", "first.*")
+    settled = _matches(docs, first, _candidates(leaders, crowd, threshold), threshold)
+    open_lines = tokens.join(settled.select("at"), "at", "left_anti")
+    near = settled.union(_matches(docs, first, _candidates(tokens, open_lines, threshold), threshold))
+
     # What holds for the first line with a word set holds for all others with it.
-    matched = first.select("mark", "mark2", "at").join(near, F.col("at") == F.col("later"), "left")
+    matched = first.select("mark", "mark2", "at").join(near, "at", "left")
     best = F.coalesce("match", F.struct(F.col("at").alias("earlier"), F.lit(1.0).alias("similarity")))
     return (
         lines.select("doc_id", "line", "mark", "mark2").distinct()
