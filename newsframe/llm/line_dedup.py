@@ -17,8 +17,8 @@ exact and compares only lines that can match:
 4. Pairs that pass are verified on the words themselves.
 
 Large groups of variants would still make a pair of every two. Their lines are held
-against the first line of the group before anything else, and a line that matches it
-is not compared again.
+against the first line of the group before anything else, and two lines that match it
+are not compared with each other.
 """
 
 from __future__ import annotations
@@ -72,11 +72,7 @@ def _commonness(docs: DataFrame) -> Column:
 
 
 def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
-    """Each line's size, a 128-bit mark of its word set, and the start of its ordered words.
-
-    A word that occurs once in the corpus can't be shared, so it is left out of the
-    start, though not of the places counted there.
-    """
+    """Each line's size, a 128-bit mark of its word set, and the start of its ordered words."""
     common = _commonness(docs)
     low = F.lit((1 << _HASH_BITS) - 1)
     rare_first = F.transform(
@@ -98,6 +94,12 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _tokens(lines: DataFrame) -> DataFrame:
+    """A row for each word in the start of a line, without those that occur once in the corpus."""
+    tokens = lines.select("at", "size", "bits", "open", F.posexplode("prefix").alias("place", "token"))
+    return tokens.where(F.shiftright("token", _HASH_BITS) > _LOWEST_LEVEL)
+
+
 def _can_match(threshold: float) -> Column:
     """Length, positional and bit filter on two tokens, ``a`` of the earlier line and ``b``."""
     total = F.col("a.size") + F.col("b.size")
@@ -110,9 +112,10 @@ def _can_match(threshold: float) -> Column:
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of lines with a common token that the filters let through."""
+    """Pairs of lines with a common token that the filters let through, unless both are settled."""
+    wanted = (F.col("a.token") == F.col("b.token")) & (F.col("a.open") | F.col("b.open"))
     return (
-        earlier.alias("a").join(later.alias("b"), (F.col("a.token") == F.col("b.token")) & _can_match(threshold))
+        earlier.alias("a").join(later.alias("b"), wanted & _can_match(threshold))
         .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")).distinct()
     )
 
@@ -170,19 +173,19 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     at = F.struct("doc_id", "line")
     first = store_step(lines.groupBy("mark", "mark2").agg(
         F.min(at).alias("at"), *[F.first(name).alias(name) for name in ("size", "bits", "prefix")]), "line_dedup")
-    tokens = (
-        first.select("at", "size", "bits", F.posexplode("prefix").alias("place", "token"))
-        .where(F.shiftright("token", _HASH_BITS) > _LOWEST_LEVEL)
-    )
 
     # Many lines with a token in common are mostly variants of one line. Each is held
-    # against the first of them, and those that match it need no other partner.
-    crowded = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD).select("token")
-    crowd = tokens.join(crowded, "token")
-    leaders = crowd.groupBy("token").agg(F.min(F.struct("at", "size", "bits", "place")).alias("first")).select("token", "first.*")
+    # against the first of them, and two lines that both found a match that way are not
+    # compared again.
+    tokens = _tokens(first.withColumn("open", F.lit(True)))
+    crowded = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD)
+    crowd = tokens.join(store_step(crowded.select("token"), "line_dedup"), "token")
+    leaders = crowd.groupBy("token").agg(F.min(F.struct("at", "size", "bits", "place", "open")).alias("first")).select("token", "first.*")
     settled = _matches(docs, first, _candidates(leaders, crowd, threshold), threshold)
-    open_lines = tokens.join(settled.select("at"), "at", "left_anti")
-    near = settled.union(_matches(docs, first, _candidates(tokens, open_lines, threshold), threshold))
+    found = settled.select("at", F.lit(False).alias("found"))
+    tokens = _tokens(first.join(found, "at", "left").withColumn("open", F.col("found").isNull()))
+    near = _matches(docs, first, _candidates(tokens, tokens, threshold), threshold)
+    near = settled.union(near).groupBy("at").agg(F.min("match").alias("match"))
 
     # What holds for the first line with a word set holds for all others with it.
     matched = first.select("mark", "mark2", "at").join(near, "at", "left")
