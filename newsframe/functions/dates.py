@@ -16,7 +16,7 @@ _RFC822 = (
 )
 _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$"
 # English month abbreviations in calendar order.
-_MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
+_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
 def _int(text: Column) -> Column:
@@ -40,8 +40,7 @@ def parse_pubdatetime(raw: Column) -> Column:
     def part(i_rfc: int, i_iso: int) -> Column:
         return F.when(is_rfc, F.regexp_extract(text, _RFC822, i_rfc)).otherwise(F.regexp_extract(text, _ISO, i_iso))
 
-    pos = F.instr(F.lit(_MONTHS), F.lower(F.regexp_extract(text, _RFC822, 2)))
-    rfc_month = F.when((pos > 0) & (pos % 3 == 1), ((pos - 1) / 3 + 1).cast("int"))
+    rfc_month = F.nullif(F.array_position(F.array(*map(F.lit, _MONTHS)), F.lower(F.regexp_extract(text, _RFC822, 2))), F.lit(0)).cast("int")
     month = F.when(is_rfc, rfc_month).otherwise(_int(F.regexp_extract(text, _ISO, 2)))
     wall = F.try_make_timestamp_ntz(
         years=_int(part(3, 1)), months=month, days=_int(part(1, 3)),

@@ -21,7 +21,7 @@ XML_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 HTML_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()}
 HTML_ENTITIES["apos"] = "'"
 
-_ENTITY_PIECES = r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{0,31};|&|[^&]+)"
+_ENTITY_PIECES = r"(&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[A-Za-z][A-Za-z0-9]{0,31};|&|[^&]+)"
 
 
 def _entity_map(entities: dict[str, str]) -> Column:
@@ -45,8 +45,8 @@ def decode_entities(col: Column, entities: dict[str, str] = HTML_ENTITIES) -> Co
     lookup = _entity_map(entities)
 
     def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^&#([0-9]+);$", 1).try_cast("long")
-        hexa = F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).try_cast("long")
+        dec = F.regexp_extract(p, r"^&#0*([0-9]+);$", 1).try_cast("long")
+        hexa = F.conv(F.regexp_extract(p, r"^&#[xX]0*([0-9a-fA-F]+);$", 1), 16, 10).try_cast("long")
         return (
             F.when(~p.startswith("&") | (F.length(p) < 3), p)
             .when(p.rlike(r"^&#[0-9]+;$"), F.coalesce(_code_point_text(dec), p))

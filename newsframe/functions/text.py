@@ -61,7 +61,7 @@ def letter_words(text: Column) -> Column:
     """Words for the forest path: markup removed and entities decoded, every
     non-ASCII-letter turned into a break, lower-cased. NULL stays NULL."""
     plain = decode_entities(strip_tags(text), HTML_ENTITIES)
-    return F.regexp_extract_all(F.lower(plain), F.lit(r"([a-z]+)"), 1)
+    return F.transform(F.regexp_extract_all(plain, F.lit(r"([A-Za-z]+)"), 1), F.lower)
 
 
 def drop_stop_words(terms: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
@@ -86,9 +86,4 @@ def title_key(name: Column) -> Column:
     """Encyclopedia title normalisation: underscores become spaces and the first
     character is upper-cased; nothing else changes."""
     spaced = F.translate(name, "_", " ")
-    return F.concat(F.upper(F.substring(spaced, 1, 1)), F.substring(spaced, 2, 1 << 30))
-
-
-def utf8_length(text: Column) -> Column:
-    """Length of a string in UTF-8 bytes."""
-    return F.octet_length(text)
+    return F.concat(F.upper(F.substring(spaced, 1, 1)), F.substr(spaced, F.lit(2)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from newsframe.functions.dates import parse_pubdatetime
+from newsframe.session import checkpoint
 
 # Texts of at most this many UTF-8 bytes are too short to classify.
 MIN_TEXT_BYTES = 150
@@ -47,9 +48,10 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
 
     Rows are range-partitioned and sorted; each row's rank is its position in
     its partition plus the number of rows in earlier partitions (a table with
-    one row per partition, broadcast).
+    one row per partition, broadcast). The partitioning is written once: were it
+    computed again for the counts, it could come out differently.
     """
-    ranged = (
+    ranged = checkpoint(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
@@ -100,16 +102,6 @@ def category_agreement(scored: DataFrame) -> DataFrame:
     return cells.withColumn("share", F.col("n") / F.sum("n").over(per_parent))
 
 
-def apply_updates(articles: DataFrame, updates: DataFrame, column: str = "classifiedcategory") -> DataFrame:
-    """Every article with ``column`` replaced where ``updates`` (id, value) has
-    its id; ``changed`` tells which. Unknown ids add nothing."""
-    upd = updates.select("id", F.col(column).alias("_new"), F.lit(True).alias("changed"))
-    joined = articles.join(upd, "id", "left")
-    return joined.withColumn(column, F.when(F.col("changed"), F.col("_new")).otherwise(F.col(column))).withColumn(
-        "changed", F.coalesce("changed", F.lit(False))
-    ).drop("_new")
-
-
 def normalised_category(col: str = "parentcategory") -> Column:
     """Feed category trimmed of white space and lower-cased (NULL stays NULL)."""
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsframe.functions.text import title_key
-from newsframe.operators.joins import broadcast_if_small
 
 ENTITY_TYPES = ("PERSON", "LOCATION", "ORGANIZATION")
 WIKI_URL = "https://en.wikipedia.org/?curid="
@@ -123,7 +122,7 @@ def tag_documents(docs: DataFrame, key: str, tokens_col: str, gazetteer: DataFra
     ``docs`` should be hash-partitioned by ``key`` so that regrouping the
     matches and joining them back need no shuffle.
     """
-    phrases = broadcast_if_small(gazetteer_phrases(gazetteer))
+    phrases = gazetteer_phrases(gazetteer)
     lengths = phrase_lengths(phrases)
     if not lengths:
         return docs.withColumn("tags", F.transform(F.col(tokens_col), lambda t: F.lit("O")))
@@ -203,7 +202,7 @@ def title_table(titles: DataFrame) -> DataFrame:
 def resolve_entities(mentions: DataFrame, titles: DataFrame) -> DataFrame:
     """Mention rows with ``page_id`` and ``url`` when the normalised entity is a
     normalised title, else NULL."""
-    tt = broadcast_if_small(title_table(titles))
+    tt = title_table(titles)
     keyed = mentions.withColumn("_key", title_key(F.col("entity")))
     return keyed.join(tt, "_key", "left").drop("_key").withColumn(
         "url", F.when(F.col("page_id").isNotNull(), F.concat(F.lit(WIKI_URL), F.col("page_id").cast("string")))

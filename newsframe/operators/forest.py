@@ -1,12 +1,12 @@
 """The second topic classifier: word counts of letters-only, stop-word-free,
-stemmed text into a random forest (Spark ML), saved with its vocabulary and
+stemmed text into a random forest (Spark ML), saved with its
 label list as one pipeline."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +24,6 @@ def cleaned_words(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     return stemmed.withColumn("cleaned", F.array_join("stems", " "))
 
 
-def term_vocabulary(docs: DataFrame, key_col: str, words_col: str, vocab_size: int, min_docs: int = 2) -> list[str]:
-    """The ``vocab_size`` most frequent words found in at least ``min_docs``
-    documents, ties broken by the word, so the vocabulary (and each word's
-    feature index) never depends on how the rows were partitioned. At most
-    ``vocab_size`` words reach the driver."""
-    per_doc = docs.select(key_col, F.explode(words_col).alias("word")).groupBy(key_col, "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    stats = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("total"))
-    top = stats.where(F.col("docs") >= min_docs).orderBy(F.desc("total"), "word").limit(vocab_size)
-    return [r["word"] for r in top.collect()]
-
-
 def train_forest(
     docs: DataFrame,
     label_col: str = "label",
@@ -45,16 +32,16 @@ def train_forest(
     seed: int = 7,
     num_trees: int = 24,
     max_depth: int = 10,
-    vocab_size: int = 1 << 14,
-    partitions: int = 16,
+    num_features: int = 1 << 14,
 ) -> PipelineModel:
     """Fit label indexer, word counts and forest; the returned pipeline maps
     ``stems`` to ``forest_label``.
 
     The forest's bootstrap samples depend on which rows each partition holds
     and in what order, so the training set is laid out by ``key_col`` (hash
-    partitioned into ``partitions``, sorted within each): the same corpus and
-    seed give the same forest however the input was partitioned.
+    partitioned into the session's number of shuffle partitions, sorted within
+    each): the same corpus and seed give the same forest however the input was
+    partitioned. Every word counts, in one of ``num_features`` hash buckets.
     """
     indexer = StringIndexer(inputCol=label_col, outputCol="_label_index", stringOrderType="alphabetAsc")
     forest = RandomForestClassifier(
@@ -62,17 +49,16 @@ def train_forest(
         rawPredictionCol="_raw", probabilityCol="_probability",
         numTrees=num_trees, maxDepth=max_depth, seed=seed,
     )
-    # Fitting passes over the training set several times (indexer, vocabulary,
-    # one pass per tree level); keep the cleaned corpus instead of recomputing it.
+    # Fitting passes over the training set several times (indexer, one pass
+    # per tree level); keep the cleaned corpus instead of recomputing it.
     train = (
         docs.where(F.col(features_col).isNotNull())
         .select(key_col, label_col, features_col)
-        .repartition(partitions, key_col)
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key_col)
         .sortWithinPartitions(key_col)
         .persist()
     )
-    vocabulary = term_vocabulary(train, key_col, features_col, vocab_size)
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=features_col, outputCol="_features")
+    counts = HashingTF(numFeatures=num_features, inputCol=features_col, outputCol="_features")
     fitted = Pipeline(stages=[indexer, counts, forest]).fit(train)
     train.unpersist()
     labels = fitted.stages[0].labels

@@ -27,9 +27,6 @@ from pyspark.sql import types as T
 from newsframe.functions.text import ENGLISH_STOP_WORDS, NUM_FEATURES, term_bucket
 from newsframe.operators.terms import bucket_counts, stemmed_terms
 
-# Guard on the number of distinct labels held on the driver and broadcast.
-MAX_LABELS = 10_000
-
 PRIORS_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("label_index", T.IntegerType()),
@@ -69,10 +66,7 @@ def index_labels(docs: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def _collect_labels(label_stats: DataFrame) -> list:
-    rows = label_stats.limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct labels")
-    return sorted(rows, key=lambda r: r["label"])
+    return sorted(label_stats.collect(), key=lambda r: r["label"])
 
 
 def train_naive_bayes(

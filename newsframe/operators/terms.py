@@ -20,7 +20,6 @@ from newsframe.functions import porter
 from newsframe.functions.text import (
     NUM_FEATURES,
     drop_stop_words,
-    letter_words,
     naive_bayes_terms,
     term_bucket,
 )
@@ -46,11 +45,6 @@ def remove_stopwords(df: DataFrame, terms_col: str = "terms", out: str | None =
     return df.withColumn(out or terms_col, drop_stop_words(F.col(terms_col)))
 
 
-def clean_letters_only(docs: DataFrame, text_col: str = "articletext", out: str = "words") -> DataFrame:
-    """Add the forest path's letters-only word array (NULL text gives NULL)."""
-    return docs.withColumn(out, letter_words(F.col(text_col)))
-
-
 def explode_terms(df: DataFrame, keys: list[str], terms_col: str = "terms", outer: bool = False) -> DataFrame:
     """One row per term occurrence: keys, ``pos`` and ``term``; with ``outer``
     a row without terms gives one row with ``pos`` and ``term`` NULL."""

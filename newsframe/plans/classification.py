@@ -278,8 +278,7 @@ def export_pending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _articles(spark, data_dir, ["id", "articletext", "classifiedcategory"])
     todo = art.filter_pending(a, blank_is_pending=False).select("id", F.col("articletext").alias("text"))
     out = f"{run_folder(spark, 'export')}/pending"
-    kf.export_documents(todo, out)
-    return kf.read_keyed_files(spark, out).select("id", "text")
+    return kf.export_documents(todo, out)
 
 
 def read_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:

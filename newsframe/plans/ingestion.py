@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsframe.functions.text import link_key
 from newsframe.operators import feeds as fd
 from newsframe.operators import ingest as ing
-from newsframe.operators.joins import broadcast_if_small
 from newsframe.session import run_folder
 from newsframe.sources.store import ArticleStore
 from newsframe.sources.tables import read_feed_registry as read_registry
@@ -31,7 +31,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcast_if_small(read_table(spark, data_dir, "feed_registry"))
+    return read_table(spark, data_dir, "feed_registry")
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,12 @@ class PassResult:
     stats: DataFrame
 
 
+def _read_log(spark: SparkSession, location: str, like: DataFrame, batch: int) -> DataFrame:
+    """One batch of a log table with the columns of ``like``, even if nothing was ever logged."""
+    schema = T.StructType([*like.schema.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).parquet(location).where(F.col("batch") == batch).drop("batch")
+
+
 def run_ingest_pass(
     spark: SparkSession,
     store: ArticleStore,
@@ -73,7 +79,7 @@ def run_ingest_pass(
     plan = ing.plan_ingest_pass(feed_snapshots, page_snapshots, stored, registry)
     outcome_path = f"{log_dir}/outcomes/batch={batch}"
     plan.outcomes.write.mode("overwrite").parquet(outcome_path)
-    outcomes = spark.read.parquet(outcome_path)
+    outcomes = spark.read.schema(plan.outcomes.schema).parquet(outcome_path)
 
     new_rows = ing.attach_feed_category(outcomes.where(F.col("outcome") == "inserted"), registry)
     inserted = new_rows.select(
@@ -96,8 +102,8 @@ def run_ingest_pass(
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{log_dir}/ingest_stats")
     )
     appended = store.appended().where(F.col("batch") == batch).drop("batch")
-    rej = spark.read.parquet(f"{log_dir}/rejects").where(F.col("batch") == batch).drop("batch")
-    stats = spark.read.parquet(f"{log_dir}/ingest_stats").where(F.col("batch") == batch).drop("batch")
+    rej = _read_log(spark, f"{log_dir}/rejects", ing.rejects(outcomes), batch)
+    stats = _read_log(spark, f"{log_dir}/ingest_stats", ing.ingest_stats(outcomes), batch)
     return PassResult(outcomes, appended, rej, stats)
 
 

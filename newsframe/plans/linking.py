@@ -18,7 +18,7 @@ from newsframe.session import checkpoint, run_folder
 from newsframe.sources import keyed as kf
 from newsframe.sources.annotated import read_tagged_corpus as parse_tagged_files
 from newsframe.sources.store import ArticleStore
-from newsframe.sources.tables import key_partitions, read_table, table_path
+from newsframe.sources.tables import read_table, table_path
 
 LINK_BATCH = 10
 TOP_ENTITIES = 50
@@ -40,7 +40,7 @@ def _pending(spark: SparkSession, data_dir: str, extra: list[str] | None = None)
 def tag_articles(articles: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """``id, articletext, tokens, tags`` with articles hash-partitioned by id."""
     docs = articles.select("id", "articletext")
-    docs = docs.repartition(key_partitions(docs), "id").withColumn(
+    docs = docs.repartition("id").withColumn(
         "tokens", ent.whitespace_tokens(F.col("articletext"))
     )
     return ent.tag_documents(docs, "id", "tokens", gazetteer)
@@ -237,8 +237,7 @@ def export_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.array_join(F.transform(F.arrays_zip("tokens", "tags"), lambda t: F.concat(t["tokens"], F.lit("/"), t["tags"])), " ")
     docs = tagged.select("id", text.alias("text"))
     out = f"{run_folder(spark, 'annotations')}/documents"
-    kf.export_documents(docs, out)
-    return kf.read_keyed_files(spark, out).select("id", "text")
+    return kf.export_documents(docs, out)
 
 
 # --- gold annotations ------------------------------------------------------
@@ -274,7 +273,7 @@ def score_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the dictionary tagger against gold mentions, per type and overall."""
     sentences = gold_sentences(read_tagged_corpus(spark, data_dir))
     keyed = sentences.withColumn("_doc", F.concat_ws("#", "path", F.col("sentence").cast("string")))
-    keyed = keyed.repartition(key_partitions(keyed), "_doc")
+    keyed = keyed.repartition("_doc")
     tagged = ent.tag_documents(keyed, "_doc", "tokens", _gazetteer(spark, data_dir))
     gold = _spans(tagged, "gold").withColumn("_g", F.lit(1))
     pred = _spans(tagged, "tags").withColumn("_p", F.lit(1))

@@ -2,8 +2,7 @@
 prediction files.
 
 A keyed file is named by the article id, with or without an extension
-(``42`` or ``42.txt``), or sits in an ``id=<n>`` folder as written by
-``export_documents``. Names starting with ``_`` or ``.`` are hidden files.
+(``42`` or ``42.txt``), or sits in an ``id=<n>`` folder. Names starting with ``_`` or ``.`` are hidden files.
 """
 
 from __future__ import annotations
@@ -32,26 +31,20 @@ def keyed_files(files: DataFrame) -> DataFrame:
 
 
 def read_keyed_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read every file under ``location`` whole, keyed by its id.
-
-    A trailing newline added by ``export_documents`` is removed again, so an
-    export reads back exactly.
-    """
+    """Read every file under ``location`` whole, keyed by its id."""
     raw = spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modification_time"),
     )
-    rows = keyed_files(raw)
-    exported = F.col("path").rlike(r"/id=[0-9]+/[^/]*$")
-    return rows.withColumn("text", F.when(exported, F.regexp_replace("text", r"\n$", "")).otherwise(F.col("text")))
+    return keyed_files(raw)
 
 
-def export_documents(df: DataFrame, location: str, id_col: str = "id", text_col: str = "text") -> None:
-    """Write each row's text as its own document in an ``id=<n>`` folder,
-    replacing any previous export at ``location``."""
-    out = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("value"))
-    out.repartition("id").write.mode("overwrite").partitionBy("id").text(location)
+def export_documents(df: DataFrame, location: str) -> DataFrame:
+    """Write documents (``id``, ``text``) as Parquet, which keeps every text as it is,
+    and return them as written."""
+    df.select("id", "text").write.parquet(location)
+    return df.sparkSession.read.schema("id long, text string").parquet(location)
 
 
 def latest_label_per_id(keyed: DataFrame) -> DataFrame:

@@ -71,6 +71,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("path", T.StringType()),
         T.StructField("content", T.StringType()),
     ]),
+    "title_redirects": T.StructType([
+        T.StructField("title", T.StringType()),
+        T.StructField("target_page_id", T.LongType()),
+    ]),
+    "recorded_responses": T.StructType([
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("latency", T.LongType()),
+    ]),
     "prediction_inbox": T.StructType([
         T.StructField("path", T.StringType()),
         T.StructField("modification_time", _TS),
@@ -78,7 +89,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-ARTICLE_COLUMNS = [f.name for f in SCHEMAS["articles"].fields]
 
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
@@ -93,14 +103,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def key_partitions(df: DataFrame) -> int:
-    """Partition count for hash-partitioning ``df`` by a key before CPU-heavy
-    work: its input splits (sized by the file reader) but at least one per core.
-    An explicit count keeps adaptive execution from merging such partitions
-    because they are small in bytes."""
-    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -111,12 +113,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def scan_table(spark: SparkSession, location: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
-    """Read chosen columns of a Parquet table at any location with a declared schema."""
-    df = spark.read.schema(schema).parquet(location)
-    return df.select(*columns) if columns else df
-
-
 def read_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed registry as stored, with ``poll_rank``, the order feeds are polled in.
 
@@ -128,9 +124,5 @@ def read_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Keep one row per ``snapshot_id``; repeated deliveries are exact copies.
-
-    The shuffle by snapshot id gets an explicit partition count so that the
-    document parsing that follows stays spread over the cores.
-    """
-    return snapshots.repartition(key_partitions(snapshots), "snapshot_id").dropDuplicates(["snapshot_id"])
+    """Keep one row per ``snapshot_id``; repeated deliveries are exact copies."""
+    return snapshots.repartition("snapshot_id").dropDuplicates(["snapshot_id"])

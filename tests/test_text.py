@@ -51,6 +51,8 @@ def test_naive_bayes_terms(spark, text, terms):
     ("café", ["caf"]),
     ("ended.Next", ["ended", "next"]),
     ("<p>Bold &amp; <b>brave</b></p>", ["bold", "brave"]),
+    ("İstanbul", ["stanbul"]),  # other letters are breaks before lower-casing, not after
+    ("\u212aelvin NO\u00a0Break", ["elvin", "no", "break"]),
 ])
 def test_letter_words(spark, text, words):
     assert one(spark, letter_words, text) == words
