@@ -34,6 +34,9 @@ LONGEST_BEGINNING = 8
 MIN_RATIO = 3.0
 KNOWN_WORDS = 1 << 20
 WORDS_AT_ONCE = 1 << 21
+# The weights are learned from stretches of at most this many words, which together
+# are the whole texts. The recursions go word by word, so few long texts would hold up all.
+STRETCH_WORDS = 256
 
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
@@ -106,7 +109,10 @@ def train(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     def gather(rest: np.ndarray) -> np.ndarray:
         return np.bincount(slots, np.bincount(flat, rest, minlength=len(marks))[owner], minlength=SLOTS)
 
-    weights, transitions = fit_chain(emit, gather, SLOTS, labels, lengths)
+    stretches = np.array([
+        min(STRETCH_WORDS, length - start) for length in lengths.tolist() for start in range(0, length, STRETCH_WORDS)
+    ], dtype=np.int64)
+    weights, transitions = fit_chain(emit, gather, SLOTS, labels, stretches)
     chances = run_chain(emit(weights), lengths, transitions).marginals()
     return np.concatenate([weights, transitions.ravel(), fit_logistic(document_features(chances, lengths), toxic)])
 
