@@ -17,8 +17,8 @@ exact and compares only lines that can match:
 4. Pairs that pass are verified on the words themselves.
 
 Large groups of variants would still make a pair of every two. Their lines are held
-against the first line of the group before anything else, and two lines that match it
-are not compared with each other.
+against the first line of the group before anything else. A line with a match found that
+way is then compared only with lines before that match, as no other can be its first.
 """
 
 from __future__ import annotations
@@ -96,26 +96,32 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
 
 def _tokens(lines: DataFrame) -> DataFrame:
     """A row for each word in the start of a line, without those that occur once in the corpus."""
-    tokens = lines.select("at", "size", "bits", "open", F.posexplode("prefix").alias("place", "token"))
+    tokens = lines.select("at", "size", "bits", "match", F.posexplode("prefix").alias("place", "token"))
     return tokens.where(F.shiftright("token", _HASH_BITS) > _LOWEST_LEVEL)
 
 
 def _can_match(threshold: float) -> Column:
-    """Length, positional and bit filter on two tokens, ``a`` of the earlier line and ``b``."""
+    """Length, positional and bit filter on two tokens, ``a`` of the earlier line and ``b``.
+
+    If a match of ``b`` is known, only lines before that match are of use.
+    """
     total = F.col("a.size") + F.col("b.size")
     shared = F.least(
         F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"),
         (total - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2,
     )
     alike = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9
-    return (F.col("a.at") < F.col("b.at")) & alike & (shared >= total * (threshold / (1 + threshold)) - 1e-9)
+    useful = F.col("b.match").isNull() | (F.col("a.at") < F.col("b.match"))
+    # True for every earlier line, as its match is earlier still. With it both sides read
+    # the same columns, and one shuffle serves both.
+    same_columns = F.coalesce("a.match", "a.at") < F.col("b.at")
+    return (F.col("a.at") < F.col("b.at")) & useful & same_columns & alike & (shared >= total * (threshold / (1 + threshold)) - 1e-9)
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of lines with a common token that the filters let through, unless both are settled."""
-    wanted = (F.col("a.token") == F.col("b.token")) & (F.col("a.open") | F.col("b.open"))
+    """Pairs of lines with a common token that the filters let through."""
     return (
-        earlier.alias("a").join(later.alias("b"), wanted & _can_match(threshold))
+        earlier.alias("a").join(later.alias("b"), (F.col("a.token") == F.col("b.token")) & _can_match(threshold))
         .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")).distinct()
     )
 
@@ -175,15 +181,14 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.min(at).alias("at"), *[F.first(name).alias(name) for name in ("size", "bits", "prefix")]), "line_dedup")
 
     # Many lines with a token in common are mostly variants of one line. Each is held
-    # against the first of them, and two lines that both found a match that way are not
-    # compared again.
-    tokens = _tokens(first.withColumn("open", F.lit(True)))
+    # against the first of them, and after that only lines before the match found that
+    # way can change the result.
+    tokens = _tokens(first.withColumn("match", F.lit(None).cast(first.schema["at"].dataType)))
     crowded = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD)
     crowd = tokens.join(store_step(crowded.select("token"), "line_dedup"), "token")
-    leaders = crowd.groupBy("token").agg(F.min(F.struct("at", "size", "bits", "place", "open")).alias("first")).select("token", "first.*")
+    leaders = crowd.groupBy("token").agg(F.min(F.struct("at", "size", "bits", "place", "match")).alias("first")).select("token", "first.*")
     settled = _matches(docs, first, _candidates(leaders, crowd, threshold), threshold)
-    found = settled.select("at", F.lit(False).alias("found"))
-    tokens = _tokens(first.join(found, "at", "left").withColumn("open", F.col("found").isNull()))
+    tokens = _tokens(first.join(settled.select("at", F.col("match.earlier").alias("match")), "at", "left"))
     near = _matches(docs, first, _candidates(tokens, tokens, threshold), threshold)
     near = settled.union(near).groupBy("at").agg(F.min("match").alias("match"))
 

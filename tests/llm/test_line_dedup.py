@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from newsframe.llm import line_dedup
 from newsframe.llm.line_dedup import repeated_lines, without_lines
 
 SCHEMA = "doc_id long, text string, line int, words string"
@@ -49,6 +50,22 @@ def test_removed_lines_equal_all_pairs(spark):
     assert {(r.doc_id, r.line): (r.first_doc_id, r.first_line, round(r.similarity, 9)) for r in got} == expected
 
 
+def test_large_groups_of_variants_keep_first_matches(spark, monkeypatch):
+    """Chains of variants: many match both the first line of a group and an earlier line outside it."""
+    monkeypatch.setattr(line_dedup, "CROWD", 3)
+    rng = random.Random(5)
+    docs = []
+    for group in range(12):
+        line = [f"g{group}w{i}" for i in range(10)]
+        for _ in range(40):
+            variant = list(line)
+            for _ in range(rng.randrange(3)):
+                variant[rng.randrange(10)] = f"g{group}w{rng.randrange(14)}"
+            docs.append((rng.randrange(1 << 40), " ".join(variant), 0, ""))
+    got = repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {(r.doc_id, r.line): (r.first_doc_id, r.first_line, round(r.similarity, 9)) for r in got} == plain_repeats(docs)
+
+
 def test_lines_are_taken_out(spark):
     docs = spark.createDataFrame([(1, "a b\n\nc d", 0, ""), (2, "x\na b\ny", 0, ""), (3, None, 0, "")], SCHEMA)
     kept = without_lines(docs, repeated_lines(docs))
