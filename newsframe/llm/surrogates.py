@@ -1,7 +1,8 @@
 """Replace personal data by surrogates of the same kind.
 
 Mail addresses, phone and card numbers, network addresses, account and insurance
-numbers, access tokens, and names that follow a title are found by patterns. Each
+numbers, access tokens, and names that follow a title are found by patterns; a full
+name found that way is also found without its title in the same document. Each
 different one gets one surrogate for the whole corpus, derived from a secret key:
 the same person stays the same person in every document, and two people stay two.
 A surrogate looks like what it replaces. Numbers keep their length and separators,
@@ -45,18 +46,38 @@ _SURNAME_PARTS = {
 }
 
 _WORD = r"[\p{L}\p{N}]"
-_NAME = r"\p{Lu}[\p{L}'-]+"
+# Ends before a possessive 's and before punctuation.
+_NAME = r"\p{Lu}(?:(?!['’][sS](?!\p{L}))['’-]*\p{L})+"
+_GAP = "[ ./-]"
+# Not within a word, a date, a decimal or another number.
+_ALONE = rf"(?<!{_WORD})(?<!\d[.,:/+-])"
+_PHONES = [
+    # International: +44 (0)20 7946 0958, +33 1 23 45 67 89, 0049 30 1234567
+    rf"(?:\+|{_ALONE}00(?=[1-9]))(?=(?:[ ()./-]{{0,3}}\d){{7}})\d{{1,3}}{_GAP}?(?:\(0\){_GAP}?)?\(?\d{{1,4}}\)?(?:{_GAP}?\d{{2,4}}){{2,5}}(?!\d)",
+    # With the area in brackets: (017) 555-7713
+    rf"(?<!{_WORD})\((?:0\d{{1,4}}|\d{{3}})\){_GAP}?\d(?:{_GAP}?\d){{5,8}}(?!\d)",
+    # With a leading zero, but no date or book number: 030 1234567, 01 23 45 67 89
+    rf"{_ALONE}(?<!ISBN[ :]{{1,2}})(?!\d\d{_GAP}\d\d{_GAP}\d{{4}}(?!\d))0[1-9](?:{_GAP}?\d){{7,9}}(?!\d)",
+    # North American: 212-555-0143, 1-212-555-0143
+    rf"{_ALONE}(?:1[ .-])?[2-9]\d\d(?<gap>[ .-])\d{{3}}\k<gap>\d{{4}}(?!\d)",
+]
+_CARDS = [
+    r"\d{4}(?:[ -]?\d{4}){3}", r"3\d{3}[ -]?\d{6}[ -]?\d{4,5}", r"4\d{3}(?:[ -]\d{3}){3}", r"[4-6]\d{12,18}",
+    r"[4-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}",
+]
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "token": rf"(?<!{_WORD})[0-9a-fA-F]{{32,64}}(?!{_WORD})",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
+    "card": rf"(?=\d)(?<!\d)(?<!\d\.)(?:{'|'.join(reversed(_CARDS))})(?!\d)",
     "insurance": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": rf"(?=[+(\d])(?:{'|'.join(_PHONES)})",
     "account": rf"(?<!{_WORD})[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?(?!{_WORD})",
     "name": rf"(?<!{_WORD})(?:{'|'.join(_TITLES['m'] + _TITLES['f'])})\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
+# What a phone surrogate keeps: the country code and zeros in front of the area.
+_DIALLED_FIRST = rf"^\+\d{{1,3}}{_GAP}?\(0\)|^\+\d{{1,3}}(?=\D)|^\+\d|^\(?0+"
 
 
 def _draw(key: str, options: int, *more: Column | int) -> Column:
@@ -99,7 +120,7 @@ def _surrogate(key: str) -> Column:
     result = (
         F.when(F.col("kind") == "mail", F.concat(_same_shape(key, F.substring_index(value, "@", 1)), F.lit("@mail"), _draw(key, 1000, -1), F.lit(".example.com")))
         .when(F.col("kind") == "token", F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal))
-        .when(F.col("kind") == "phone", F.concat(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0), _same_shape(key, F.regexp_replace(value, r"^\+\d{1,3}(?=\D)|^\+\d", ""))))
+        .when(F.col("kind") == "phone", F.concat(F.regexp_extract(value, _DIALLED_FIRST, 0), _same_shape(key, F.regexp_replace(value, _DIALLED_FIRST, ""))))
         .when(F.col("kind") == "address", F.array_join(F.transform(F.split(value, r"\."), lambda part, at: (1 + _draw(key, 254, at)).cast("string")), "."))
         .when(F.col("kind") == "card", F.concat(F.substring(shaped, F.lit(1), F.length(shaped) - 1), last))
         .when(F.col("kind") == "account", F.concat(F.left(value, F.lit(2)), _same_shape(key, F.substring(value, F.lit(3), F.length(value)))))
@@ -138,6 +159,16 @@ def _parts(entity: Column) -> Column:
     return F.when(kind.isNull(), name).otherwise(F.array(part(kind, entity)))
 
 
+def _untitled(name: Column) -> Column:
+    return F.regexp_replace(name, "^[^ ]+ ", "")
+
+
+def _any_or(names: Column) -> Column:
+    """``ANY``, or one of the full names of a document without its title."""
+    known = F.concat(F.lit(rf"{ANY}|(?<!{_WORD})(?:"), F.array_join(F.transform(names, _untitled), "|"), F.lit(rf")(?!{_WORD}|-\p{{Lu}})"))
+    return F.when(F.size(names) > 0, known).otherwise(F.lit(ANY))
+
+
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     """A surrogate for each ``kind`` and ``value``: different for different values of a
     kind, and never a value that occurs."""
@@ -170,6 +201,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         docs.select(F.struct(*columns).alias("row"), "text").withColumn("entities", entities).where(F.size("entities") > 0)
         .select("row", "entities", F.monotonically_increasing_id().alias("at")), "surrogates",
     )
+    # A full name without its title stands for the first one with a title.
+    full = F.filter("entities", lambda entity: entity.rlike(f"^{PATTERNS['name']}$") & (F.size(F.split(entity, " ")) == 3))
+    touched = touched.withColumn("names", full)
+    mentions = F.when(F.size("names") > 0, F.regexp_extract_all("row.text", _any_or(F.col("names")), F.lit(0))).otherwise(F.col("entities"))
+
+    def titled(mention: Column) -> Column:
+        owner = F.get(F.filter("names", lambda name: _untitled(name) == mention), F.lit(0))
+        return F.struct(F.coalesce(owner, mention).alias("entity"), owner.isNotNull().alias("bare"))
+
+    placed = touched.select("at", F.posexplode(F.transform(mentions, titled)).alias("place", "mention")).select("at", "place", "mention.*")
     whole = touched.select(F.explode("entities").alias("entity")).distinct()
     parts = store_step(whole.select("entity", F.posexplode(_parts(F.col("entity"))).alias("place", "part")).select("entity", "place", "part.*"), "surrogates")
     known = distinct_surrogates(parts.where("kind != 'title'").select("kind", "value"), key)
@@ -179,10 +220,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .select("entity", F.array_join("words.word", " ").alias("surrogate"))
     )
     placed = (
-        touched.select("at", F.posexplode("entities").alias("place", "entity")).join(replaced, "entity")
+        placed.join(replaced, "entity")
+        .withColumn("surrogate", F.when(F.col("bare"), _untitled(F.col("surrogate"))).otherwise(F.col("surrogate")))
         .groupBy("at").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("found"))
     )
-    between = F.split("row.text", ANY)
+    between = F.split("row.text", _any_or(F.col("names")))
     text = F.array_join(F.zip_with(between, F.col("found.surrogate"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
     changed = touched.join(placed, "at").select(
         *[text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in columns], F.size("found").alias("n_replaced"),
