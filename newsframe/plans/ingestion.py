@@ -59,6 +59,34 @@ def _read_log(spark: SparkSession, location: str, like: DataFrame, batch: int) -
     return spark.read.schema(schema).parquet(location).where(F.col("batch") == batch).drop("batch")
 
 
+def _article_rows(occurrences: DataFrame, registry: DataFrame) -> DataFrame:
+    """Store rows made from item outcomes."""
+    return ing.attach_feed_category(occurrences, registry).select(
+        link_key(F.col("link")).alias("id"),
+        "title", "link", "description", "content", "category", "pubdatetime",
+        link_key(F.col("link")).alias("hashoflink"),
+        "articletext", F.lit(True).alias("crawled"), "parentcategory",
+        F.col("page_fetched_at").alias("crawleddatetime"),
+        F.lit(None).cast("string").alias("classifiedcategory"), F.lit(None).cast("string").alias("wikilinks"),
+    )
+
+
+def revise_with_earlier_items(
+    spark: SparkSession, store: ArticleStore, done: PassResult, registry: DataFrame, batch: int, log_dir: str
+) -> None:
+    """Let items of ``batch`` replace rows that earlier batches stored from later occurrences of their links."""
+    schema = T.StructType([*done.outcomes.schema.fields, T.StructField("batch", T.LongType())])
+    logged = spark.read.schema(schema).parquet(f"{log_dir}/outcomes").where((F.col("batch") <= batch) & (F.length("articletext") > 0))
+    known = store.appended(exclude_batch=batch).select("link")
+    touched = done.outcomes.select("link").distinct().join(known, "link", "left_semi")
+    firsts = (
+        logged.join(touched, "link", "left_semi")
+        .groupBy("link").agg(F.min(F.struct(*ing.ITEM_ORDER, "batch")).alias("first")).where(F.col("first.batch") == batch)
+        .select("first.snapshot_id", "first.item_pos")
+    )
+    store.revise(_article_rows(done.outcomes.join(firsts, ["snapshot_id", "item_pos"], "left_semi"), registry), batch)
+
+
 def run_ingest_pass(
     spark: SparkSession,
     store: ArticleStore,
@@ -81,15 +109,7 @@ def run_ingest_pass(
     plan.outcomes.write.mode("overwrite").parquet(outcome_path)
     outcomes = spark.read.schema(plan.outcomes.schema).parquet(outcome_path)
 
-    new_rows = ing.attach_feed_category(outcomes.where(F.col("outcome") == "inserted"), registry)
-    inserted = new_rows.select(
-        link_key(F.col("link")).alias("id"),
-        "title", "link", "description", "content", "category", "pubdatetime",
-        link_key(F.col("link")).alias("hashoflink"),
-        "articletext", F.lit(True).alias("crawled"), "parentcategory",
-        F.col("page_fetched_at").alias("crawleddatetime"),
-        F.lit(None).cast("string").alias("classifiedcategory"), F.lit(None).cast("string").alias("wikilinks"),
-    )
+    inserted = _article_rows(outcomes.where(F.col("outcome") == "inserted"), registry)
     store.append(inserted, batch)
 
     tag = F.lit(batch).cast("long").alias("batch")

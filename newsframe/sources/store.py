@@ -5,6 +5,7 @@ reading, so the store is kept as:
 
 * ``base``: the article table as delivered (read-only),
 * ``appended``: rows inserted by ingestion passes, partitioned by batch,
+* ``revised``: rows that replace appended ones, partitioned by batch,
 * ``categories`` and ``links``: label and link updates, partitioned by batch.
 
 ``articles()`` presents the current store: base and appended rows, with the
@@ -67,7 +68,7 @@ class ArticleStore:
     def create(cls, spark: SparkSession, base: str | DataFrame, location: str) -> "ArticleStore":
         """Start a store at ``location`` with empty delta tables."""
         store = cls(spark, base, location)
-        for name, schema in (("appended", APPENDED_SCHEMA), ("categories", CATEGORIES_SCHEMA), ("links", LINKS_SCHEMA)):
+        for name, schema in (("appended", APPENDED_SCHEMA), ("revised", APPENDED_SCHEMA), ("categories", CATEGORIES_SCHEMA), ("links", LINKS_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{store.location}/{name}")
         return store
 
@@ -80,10 +81,12 @@ class ArticleStore:
         return self.spark.read.schema(SCHEMAS["articles"]).parquet(self._base)
 
     def appended(self, exclude_batch: int | None = None) -> DataFrame:
-        df = self._read("appended", APPENDED_SCHEMA)
+        """Appended rows, each as its latest revision left it, with the batch that wrote it."""
+        df, revised = self._read("appended", APPENDED_SCHEMA), self._read("revised", APPENDED_SCHEMA)
         if exclude_batch is not None:
-            df = df.where(F.col("batch") != exclude_batch)
-        return df
+            df, revised = (rows.where(F.col("batch") != exclude_batch) for rows in (df, revised))
+        latest = revised.groupBy("id").agg(F.max("batch").alias("batch"))
+        return df.join(latest, "id", "left_anti").unionByName(revised.join(latest, ["id", "batch"], "left_semi")).select(*APPENDED_SCHEMA.names)
 
     def stored_rows(self, exclude_batch: int | None = None) -> DataFrame:
         """Base and appended rows as stored, before label and link updates."""
@@ -129,6 +132,11 @@ class ArticleStore:
             raise DuplicateIdError("rows to append repeat an id")
         _write_batch(rows.withColumn("batch", F.lit(batch).cast("long")), f"{self.location}/appended")
 
+    def revise(self, rows: DataFrame, batch: int) -> None:
+        """Replace appended rows by ``rows`` with the same ids, as batch ``batch``."""
+        rows = rows.select(*SCHEMAS["articles"].names, F.lit(batch).cast("long").alias("batch"))
+        _write_batch(rows, f"{self.location}/revised")
+
     def update_categories(self, updates: DataFrame, batch: int | str) -> None:
         """Record labels ``(id, classifiedcategory)`` as batch ``batch`` (a number,
         or the name of a column holding each row's batch); ids not in the store

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from newsframe.operators.articles import newest_first
-from newsframe.plans.ingestion import run_ingest_pass
+from newsframe.plans.ingestion import ingest_pass, run_ingest_pass
 from newsframe.sources.keyed import export_documents
 from newsframe.sources.store import ArticleStore
 from newsframe.sources.tables import SCHEMAS
@@ -42,6 +42,15 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001):
         assert len(whole) > 0 and parts == whole
 
 
+def test_ingest_stream_does_not_depend_on_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for name in ("articles", "feed_registry", "page_snapshots", "feed_snapshots"):
+        table = spark.read.schema(SCHEMAS[name]).parquet(f"{sf0001}/{name}.parquet")
+        (table.repartition(3, "snapshot_id") if name == "feed_snapshots" else table).write.parquet(f"{folder}/{name}.parquet")
+    whole, parts = (sorted(job.collect(), key=str) for job in (ingest_pass(spark, sf0001), jobs.ingest_stream(spark, folder)))
+    assert len(whole) > 0 and parts == whole
+
+
 def _pass(spark, items: str, pages: list):
     at = datetime(2026, 3, 2, 1)
     feeds = spark.createDataFrame([(1, 10, "f", at, 200, None, f"<rss><channel>{items}</channel></rss>")], SCHEMAS["feed_snapshots"])
@@ -53,6 +62,20 @@ def _pass(spark, items: str, pages: list):
     return [run_ingest_pass(spark, store, feeds, snapshots, registry, batch, f"{folder}/log") for batch in (1, 2)]
 
 
+def test_a_later_file_brings_the_earlier_item(spark):
+    folder = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    for number, hour, title in ((1, 5, "Late"), (2, 1, "Early")):
+        body = f"<rss><channel><item><title>{title}</title><link>https://x.test/a</link></item></channel></rss>"
+        row = (number, 10, "f", datetime(2026, 3, 2, hour), 200, None, body)
+        spark.createDataFrame([row], SCHEMAS["feed_snapshots"]).coalesce(1).write.parquet(f"{folder}/feeds/{number}")
+    pages = spark.createDataFrame([(1, "https://x.test/a", datetime(2026, 3, 2), 200, None, "<p>Alpha</p>")], SCHEMAS["page_snapshots"])
+    registry = spark.createDataFrame([(10, "f", "news")], SCHEMAS["feed_registry"])
+    store = ArticleStore.create(spark, spark.createDataFrame([], SCHEMAS["articles"]), f"{folder}/store")
+    feeds = jobs.folder_stream(spark, f"{folder}/feeds/*", SCHEMAS["feed_snapshots"])
+    jobs.ingest_stream_into(spark, feeds, pages, registry, store, f"{folder}/log", f"{folder}/checkpoint")
+    assert [r.title for r in store.appended().collect()] == ["Early"]
+
+
 def test_pass_without_items(spark):
     for done in _pass(spark, "", []):
         assert done.inserted.collect() == [] and done.rejects.collect() == []
