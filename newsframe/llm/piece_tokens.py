@@ -19,12 +19,13 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,22 @@ LONGEST_REMEMBERED = 64
 codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
+class Remembered(dict):
+    """Results of a function of one argument, dropped when there are too many."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        result = self.compute(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = result
+        return result
+
+
 class PieceEncoder:
     """The pieces of one model and the search for a text's pieces.
 
@@ -59,23 +76,40 @@ class PieceEncoder:
             raise ValueError("the model has no byte fallback")
         self.ids = {self.library.id_to_piece(i): i for i in sorted(set(range(size)) - set(special))}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
+        # Single characters take part in merging even if they are no pieces.
+        self.known = {c: c for c in "".join(self.ids)} | {piece: piece for piece in self.ids}
+        self.shorter = {piece: self._shorter(piece) for piece in self.known}
         self.search = ahocorasick.Automaton()
-        for piece in self.ids:
+        for piece in self.known:
             self.search.add_word(piece, piece)
         self.search.make_automaton()
         self.parts = self._part_pattern()
-        self.fitting: dict[tuple[str, str], bool] = {}
-        self.encoded: dict[str, bytes] = {}
+        self.codes = Remembered(self._piece_ids)
+        self.fitting = Remembered(self._fitting_after)
+        self.pairs = 0
+        self.encoded = Remembered(lambda part: b"".join(map(self.codes.__getitem__, self.pieces(part))))
+
+    def _shorter(self, piece: str) -> str:
+        """The longest shorter prefix that can stand alone; '' for a single character."""
+        return next((self.known[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.known), "")
 
     def _part_pattern(self) -> re.Pattern | None:
-        """Matches the parts of a text that merging can't join: runs of spaces with the
-        letters after them, and characters that occur in no longer piece. None if some
-        piece has a space after another character."""
-        longer = [piece for piece in self.ids if len(piece) > 1]
-        if any(SPACE in piece.lstrip(SPACE) for piece in longer):
+        """Matches the parts of a text that merging can't join. None if some piece has a
+        space after another character.
+
+        Characters that stand side by side in some piece are of one kind, directly or
+        through others. A part is a run of spaces with the characters of one kind
+        that follow it, or a character that is in no longer piece.
+        """
+        longer = [piece.lstrip(SPACE) for piece in self.ids if len(piece) > 1]
+        if any(SPACE in piece for piece in longer):
             return None
-        joined = re.escape("".join(sorted(set("".join(longer)) - {SPACE})))
-        return re.compile(f"{SPACE}*[{joined}]+|{SPACE}+|[^{SPACE}{joined}]", re.DOTALL)
+        kinds: dict[str, set[str]] = {}
+        for piece in longer:
+            joined = set(piece).union(*(kinds.get(c, ()) for c in piece))
+            kinds |= dict.fromkeys(joined, joined)
+        runs = sorted({"".join(sorted(kind)) for kind in kinds.values()}, key=len, reverse=True)
+        return re.compile("|".join([f"{SPACE}*[{re.escape(run)}]+" for run in runs] + [f"{SPACE}+", "."]), re.DOTALL)
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging makes of a short text."""
@@ -87,68 +121,60 @@ class PieceEncoder:
             at = -max(unions)[1]
             pieces[at:at + 2] = [pieces[at] + pieces[at + 1]]
 
-    def fits(self, before: str, piece: str) -> bool:
-        """Whether merging leaves the two pieces as they are, side by side."""
-        known = self.fitting.get((before, piece))
-        if known is None:
-            if len(self.fitting) >= REMEMBERED:
-                self.fitting.clear()
-            known = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.fitting[before, piece] = known
-        return known
+    def _fitting_after(self, before: str) -> Remembered:
+        """Which pieces stay as they are when merged with the piece before them."""
+        def fits(piece: str) -> bool:
+            self.pairs += 1
+            return self.merged(before + piece) == ([before, piece] if before else [piece])
 
-    def _shorter(self, piece: str) -> str:
-        """The longest shorter prefix that can stand alone; '' after a single character."""
-        piece = piece[:-1]
-        while len(piece) > 1 and piece not in self.ids:
-            piece = piece[:-1]
-        return piece
+        return Remembered(fits)
+
+    def _longest(self, text: str, at: int) -> str:
+        """The longest piece that starts at a position, or else the character there; '' at the end."""
+        if text[at:at + 1] in self.known:
+            return next(self.search.iter_long(text, at))[1]
+        return text[at:at + 1]
 
     def pieces(self, text: str) -> list[str]:
         """The text's pieces; characters outside the vocabulary stand for themselves."""
-        longest = {end - len(piece) + 1: piece for end, piece in self.search.iter(text)}
         failed = bytearray(len(text) // 8 + 1)
-        taken: list[str] = []
-        at, piece = 0, longest.get(0, text[:1])
+        fitting, shorter = self.fitting, self.shorter
+        taken, at = [""], 0
+        for last, piece in self.search.iter_long(text):  # while the longest pieces fit, one search finds them all
+            if at + len(piece) != last + 1 or not fitting[taken[-1]][piece]:
+                break
+            taken.append(piece)
+            at = last + 1
+        piece = self._longest(text, at)
         while at < len(text):
-            before = taken[-1] if taken else ""
+            before = taken[-1]
+            fits = fitting[before]
             while piece:
                 end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits(before, piece):
+                if not failed[end >> 3] >> (end & 7) & 1 and fits[piece]:
                     break
-                piece = self._shorter(piece)
+                piece = shorter.get(piece, "")
             if piece:
                 taken.append(piece)
-                at += len(piece)
-                piece = longest.get(at, text[at:at + 1])
+                at = end
+                piece = self._longest(text, at)
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                piece = taken.pop()
-                at -= len(piece)
-        return taken
-
-    def _part_ids(self, part: str) -> bytes:
-        """The part's ids as 32-bit integers."""
-        found = self.encoded.get(part)
-        if found is None:
-            ids: list[int] = []
-            for piece in self.pieces(part):
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                else:
-                    ids.extend(self.bytes[value] for value in piece.encode())
-            found = np.array(ids, np.int32).tobytes()
-            if len(part) <= LONGEST_REMEMBERED:
-                if len(self.encoded) >= REMEMBERED:
-                    self.encoded.clear()
-                self.encoded[part] = found
-        return found
+                at -= len(before)
+                piece = shorter.get(taken.pop(), "")
+        return taken[1:]
+
+    def _piece_ids(self, piece: str) -> bytes:
+        """The piece's id as a 32-bit integer, or the ids of its bytes outside the vocabulary."""
+        return np.array([self.ids[piece]] if piece in self.ids else [self.bytes[value] for value in piece.encode()], np.int32).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as 32-bit integers."""
+        if self.pairs >= REMEMBERED:
+            self.fitting.clear()
+            self.pairs = 0
         plain = self.library.normalize(text.decode("utf-8", "each_byte"))
-        parts = self.parts.findall(plain) if self.parts else [plain]
-        return b"".join(map(self._part_ids, parts))
+        return b"".join(map(self.encoded.__getitem__, self.parts.findall(plain) if self.parts else [plain]))
 
 
 @lru_cache(maxsize=1)
@@ -194,7 +220,9 @@ def decode_tokens(rows: DataFrame, model: bytes, column: str = "token_ids") -> D
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = _encoder(shared.value).library
         for batch in batches:
-            yield pa.array([library.decode(ids.as_py() or []) for ids in batch], pa.string())
+            ids, lengths = batch.flatten().to_numpy(), pc.list_value_length(batch).fill_null(0).to_numpy()
+            ends = np.cumsum(lengths)
+            yield pa.array([library.decode(ids[end - n:end].tolist()) for n, end in zip(lengths, ends)], pa.string())
 
     return rows.withColumn("decoded", decode(column))
 
