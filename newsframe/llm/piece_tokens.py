@@ -35,9 +35,9 @@ from newsframe.llm.corpus import byte_values, read_corpus, text_bytes
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 
-# Entries that a task keeps of each kind of result before it starts anew, and
-# the longest part of a text worth keeping.
-REMEMBERED = 500_000
+# Entries of each kind of result that a task gathers before it drops older ones,
+# and the longest part of a text worth keeping.
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 
 # Bytes that aren't UTF-8 count as one replacement character each.
@@ -45,16 +45,21 @@ codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.sta
 
 
 class Remembered(dict):
-    """Results of a function of one argument, dropped when there are too many."""
+    """Results of a function of one argument. When there are too many, those not
+    asked for since the last such time are dropped."""
 
     def __init__(self, compute: Callable):
         super().__init__()
         self.compute = compute
+        self.earlier: dict = {}
 
     def __missing__(self, key):
+        result = self.earlier.get(key)
+        if result is None:
+            result = self.compute(key)
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
-        result = self.compute(key)
         if len(key) <= LONGEST_REMEMBERED:
             self[key] = result
         return result
@@ -137,14 +142,17 @@ class PieceEncoder:
 
     def pieces(self, text: str) -> list[str]:
         """The text's pieces; characters outside the vocabulary stand for themselves."""
-        failed = bytearray(len(text) // 8 + 1)
         fitting, shorter = self.fitting, self.shorter
-        taken, at = [""], 0
+        taken, at, before = [], 0, ""
         for last, piece in self.search.iter_long(text):  # while the longest pieces fit, one search finds them all
-            if at + len(piece) != last + 1 or not fitting[taken[-1]][piece]:
+            if at + len(piece) != last + 1 or not fitting[before][piece]:
                 break
             taken.append(piece)
-            at = last + 1
+            at, before = last + 1, piece
+        if at == len(text):
+            return taken
+        failed = bytearray(len(text) // 8 + 1)
+        taken.insert(0, "")
         piece = self._longest(text, at)
         while at < len(text):
             before = taken[-1]
@@ -218,7 +226,7 @@ def decode_tokens(rows: DataFrame, model: bytes, column: str = "token_ids") -> D
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = _encoder(shared.value).library
+        library = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
             ids, lengths = batch.flatten().to_numpy(), pc.list_value_length(batch).fill_null(0).to_numpy()
             ends = np.cumsum(lengths)
