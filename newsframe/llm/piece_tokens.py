@@ -37,7 +37,7 @@ SPACE = "▁"  # how pieces write a space
 
 # Entries of each kind of result that a task gathers before it drops older ones,
 # and the longest part of a text worth keeping.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 
 # Bytes that aren't UTF-8 count as one replacement character each.

@@ -41,7 +41,10 @@ LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else
 # Counted terms that a task holds before it passes them on, and terms of a
 # language on which one task compares its sources.
 TERMS_HELD = 1_000_000
-TERMS_COMPARED = 20_000
+TERMS_COMPARED = 5_000
+
+# Digests, of eight bytes each, up to which all tasks get a copy. More are joined by a shuffle.
+DIGESTS_COPIED = 1_000_000
 
 COUNTED = "lang string, source string, term string, n long, docs long"
 
@@ -51,12 +54,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: dict[tuple, Counter] = defaultdict(Counter)
     docs: dict[tuple, Counter] = defaultdict(Counter)
 
-    def counted() -> pa.RecordBatch:
-        rows = [(*group, term, n, docs[group][term]) for group, terms in words.items() for term, n in terms.items()]
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-        lang, source, term, n, in_docs = (pa.array(values, kind) for values, kind in zip(columns, kinds))
-        return pa.record_batch([lang, source, term.cast(pa.string()), n, in_docs], ["lang", "source", "term", "n", "docs"])
+    def counted() -> Iterator[pa.RecordBatch]:
+        for group, terms in words.items():
+            lang, source = (pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in group)
+            term = pa.array(terms.keys(), pa.binary()).cast(pa.string())
+            n, in_docs = pa.array(terms.values(), pa.int64()), pa.array(map(docs[group].__getitem__, terms), pa.int64())
+            yield pa.record_batch([lang, source, term, n, in_docs], ["lang", "source", "term", "n", "docs"])
+        words.clear()
+        docs.clear()
 
     for batch in batches:
         groups = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
@@ -65,10 +70,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words[group].update(terms)
             docs[group].update(set(terms))
         if sum(map(len, words.values())) >= TERMS_HELD:
-            yield counted()
-            words.clear()
-            docs.clear()
-    yield counted()
+            yield from counted()
+    yield from counted()
 
 
 def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
@@ -82,6 +85,10 @@ def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     return store_step(counted.select("lang", "source", digest.alias("digest"), "n", "docs", "term"), "source-terms")
 
 
+def _copied_if_few(digests: DataFrame) -> DataFrame:
+    return F.broadcast(digests) if digests.count() <= DIGESTS_COPIED else digests
+
+
 def kept_terms(counted: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """The terms that each language keeps, counted by source.
 
@@ -90,15 +97,19 @@ def kept_terms(counted: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[
     unless terms share the digest; it is then the term itself.
     """
     frequent = F.sum("docs").over(Window.partitionBy("lang", "digest")) >= min_documents
-    by_digest = counted.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    by_digest = (
+        counted.drop("term").repartition("lang", "digest")  # once for both steps: a term has at most one row a task and source
+        .groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    )
     by_digest = store_step(by_digest.withColumn("frequent", frequent).where("frequent").drop("frequent"), "source-terms")
 
-    digests = by_digest.select("digest").distinct()
-    strings = counted.join(digests, "digest", "left_semi").groupBy("digest").agg(
-        F.min("term").alias("term"), F.max("term").alias("greatest")
+    digests = _copied_if_few(by_digest.select("digest").distinct())
+    strings = (
+        counted.select("digest", "term").join(digests, "digest", "left_semi").distinct()
+        .groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("greatest"))
     )
     strings = store_step(strings, "source-terms")
-    shared = strings.where("term != greatest").select("digest")
+    shared = _copied_if_few(strings.where("term != greatest").select("digest"))
 
     split = (
         counted.join(shared, "digest", "left_semi")

@@ -57,6 +57,7 @@ def rows():
 def test_equals_plain_counts(spark, rows, monkeypatch, digest_bits, compared):
     """Also with digests so short that most terms share one, and with many small deals."""
     monkeypatch.setattr(sd, "TERMS_COMPARED", compared)
+    monkeypatch.setattr(sd, "DIGESTS_COPIED", compared)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "text string, lang string, source string, digest string")
     got = [tuple(r) for r in sd.source_divergence(docs, 12, 7, digest_bits).collect()]
     assert len(got) == len(set(got))
