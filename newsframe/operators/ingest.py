@@ -19,6 +19,7 @@ holds all occurrences of one link.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -141,14 +142,28 @@ def extract_article_text(pages: DataFrame, sep: str = "") -> DataFrame:
     return rows.select("snapshot_id", "url", paragraph_text(F.col("body"), sep).alias("articletext"))
 
 
-def page_texts(page_snapshots: DataFrame, sep: str = "") -> DataFrame:
-    """Per url with a usable fetch: ``url, page_snapshot_id, page_fetched_at,
-    articletext`` of its newest usable fetch; text is extracted once per url."""
-    latest = latest_page_per_url(page_snapshots)
-    return latest.select(
+def unseen_links(items: DataFrame, stored_links: DataFrame) -> DataFrame:
+    """``link, first`` for each link that is neither '' nor stored: ``first`` holds the
+    order columns of its earliest occurrence."""
+    firsts = items.where(F.col("link") != "").groupBy("link").agg(F.min(F.struct(*ITEM_ORDER)).alias("first"))
+    return firsts.join(stored_links.select("link"), "link", "left_anti")
+
+
+def page_texts(page_snapshots: DataFrame, links: DataFrame, sep: str = "") -> DataFrame:
+    """``url, page_snapshot_id, page_fetched_at, articletext`` of the newest usable fetch
+    of each wanted ``link``.
+
+    The newest fetch is found on narrow columns, so only its body is ever
+    shuffled or parsed, however often a page was fetched.
+    """
+    usable = page_snapshots.where(F.col("status").between(200, 299) & F.col("body").isNotNull())
+    wanted = usable.select("url", "fetched_at", "snapshot_id").join(links.select(F.col("link").alias("url")), "url", "left_semi")
+    newest = wanted.groupBy("url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("newest")).select("url", "newest.*")
+    texts = usable.join(newest, ["url", "fetched_at", "snapshot_id"], "left_semi").select(
         "url", F.col("snapshot_id").alias("page_snapshot_id"), F.col("fetched_at").alias("page_fetched_at"),
         paragraph_text(F.col("body"), sep).alias("articletext"),
     )
+    return texts.dropDuplicates(["url"])  # a fetch delivered twice
 
 
 def item_page_text(unseen: DataFrame, texts: DataFrame) -> DataFrame:
@@ -160,11 +175,44 @@ def item_page_text(unseen: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def item_outcomes(items: DataFrame, unseen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each item's ``outcome`` and ``reason``, decided on narrow columns."""
+    def result(outcome: str, reason: str | None) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), F.lit(reason).cast("string").alias("reason"))
+
+    narrow = items.select("snapshot_id", "item_pos", "feed_id", "fetched_at", "link")
+    with_text = texts.where(F.length("articletext") > 0).select(F.col("url").alias("link"), F.lit(True).alias("_text"))
+    links = unseen.join(with_text, "link", "left")
+    # Items without a link would all meet in one task of the join.
+    unlinked = narrow.where(F.col("link") == "").withColumn("_o", result("not_saved", "no_link"))
+    linked = narrow.where(F.col("link") != "").join(links, "link", "left").withColumn(
+        "_o",
+        F.when(F.col("first").isNull(), result("skipped", "stored"))
+        .when(F.col("_text").isNull(), result("not_saved", "no_text"))
+        .when(F.struct(*ITEM_ORDER) == F.col("first"), result("inserted", None))
+        .otherwise(result("skipped", "repeated")),
+    )
+    return unlinked.unionByName(linked.drop("first", "_text")).select(*narrow.columns, "_o.outcome", "_o.reason")
+
+
+def new_articles(items: DataFrame, outcomes: DataFrame, texts: DataFrame, registry: DataFrame) -> DataFrame:
+    """The store rows of the inserted items, without topic or links."""
+    inserted = outcomes.where(F.col("outcome") == "inserted").select("snapshot_id", "item_pos")
+    rows = attach_feed_category(items.join(inserted, ["snapshot_id", "item_pos"], "left_semi"), registry)
+    return rows.join(texts.withColumnRenamed("url", "link"), "link").select(
+        link_key(F.col("link")).alias("id"), "title", "link", "description", "content", "category", "pubdatetime",
+        link_key(F.col("link")).alias("hashoflink"), "articletext", F.lit(True).alias("crawled"),
+        "parentcategory", F.col("page_fetched_at").alias("crawleddatetime"),
+        F.lit(None).cast("string").alias("classifiedcategory"), F.lit(None).cast("string").alias("wikilinks"),
+    )
+
+
 @dataclass
 class IngestPass:
     """The frames of one ingestion pass."""
 
     items: DataFrame
+    unseen: DataFrame
     outcomes: DataFrame
     inserted: DataFrame
 
@@ -175,46 +223,18 @@ def plan_ingest_pass(
     stored_links: DataFrame,
     registry: DataFrame,
     sep: str = "",
+    keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
 ) -> IngestPass:
-    """Plan one pass: item outcomes and the new article rows."""
-    items = explode_feed_items(feed_snapshots)
-    stored = stored_links.select("link").distinct().withColumn("_stored", F.lit(True))
-    texts = page_texts(page_snapshots, sep)
-    o = (
-        items.join(stored, "link", "left")
-        .join(texts, items["link"] == texts["url"], "left")
-        .drop("url")
-        .withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-        .withColumn("_text", F.coalesce("articletext", F.lit("")))
-    )
-    eligible = (F.col("link") != "") & ~F.col("_stored") & (F.length("_text") > 0)
-    firsts = (
-        o.where(eligible)
-        .groupBy("link")
-        .agg(F.min(F.struct(*ITEM_ORDER)).alias("_w"))
-        .select(F.col("_w.snapshot_id").alias("snapshot_id"), F.col("_w.item_pos").alias("item_pos"), F.lit(True).alias("_first"))
-    )
-    o = o.join(firsts, ["snapshot_id", "item_pos"], "left")
-    outcome = (
-        F.when(F.col("link") == "", F.struct(F.lit("not_saved").alias("outcome"), F.lit("no_link").alias("reason")))
-        .when(F.col("_stored"), F.struct(F.lit("skipped").alias("outcome"), F.lit("stored").alias("reason")))
-        .when(F.length("_text") == 0, F.struct(F.lit("not_saved").alias("outcome"), F.lit("no_text").alias("reason")))
-        .when(F.col("_first"), F.struct(F.lit("inserted").alias("outcome"), F.lit(None).cast("string").alias("reason")))
-        .otherwise(F.struct(F.lit("skipped").alias("outcome"), F.lit("repeated").alias("reason")))
-    )
-    outcomes = o.withColumn("_o", outcome).select(
-        "snapshot_id", "item_pos", "feed_id", "fetched_at", "link", "_o.outcome", "_o.reason",
-        "title", "description", "content", "category", "pubdatetime",
-        "page_snapshot_id", "page_fetched_at", F.col("_text").alias("articletext"),
-    )
-    new_rows = attach_feed_category(outcomes.where(F.col("outcome") == "inserted"), registry)
-    inserted = new_rows.select(
-        link_key(F.col("link")).alias("id"), "title", "link", "description", "content", "category", "pubdatetime",
-        link_key(F.col("link")).alias("hashoflink"), "articletext", F.lit(True).alias("crawled"),
-        "parentcategory", F.col("page_fetched_at").alias("crawleddatetime"),
-        F.lit(None).cast("string").alias("classifiedcategory"), F.lit(None).cast("string").alias("wikilinks"),
-    )
-    return IngestPass(items, outcomes, inserted)
+    """Plan one pass: item outcomes and the new article rows.
+
+    Items, page texts and outcomes are each used more than once; ``keep`` may
+    store them and return them as read back.
+    """
+    items = keep(explode_feed_items(feed_snapshots), "items")
+    unseen = unseen_links(items, stored_links)
+    texts = keep(page_texts(page_snapshots, unseen, sep), "pages")
+    outcomes = keep(item_outcomes(items, unseen, texts), "outcomes")
+    return IngestPass(items, unseen, outcomes, new_articles(items, outcomes, texts, registry))
 
 
 def first_per_link(plan: IngestPass) -> DataFrame:

@@ -7,6 +7,7 @@ outputs. The other jobs expose its stages and the feed monitoring reports.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from newsframe.operators import ingest as ing
 from newsframe.session import run_folder
 from newsframe.sources.store import ArticleStore
 from newsframe.sources.tables import read_feed_registry as read_registry
-from newsframe.sources.tables import read_table, table_path
+from newsframe.sources.tables import SCHEMAS, read_table, table_path
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ def _plan(spark: SparkSession, data_dir: str) -> ing.IngestPass:
 
 @dataclass
 class PassResult:
-    """What one executed pass wrote: its outcomes, new rows, rejects and counters."""
+    """What one executed pass wrote: its parsed items, their outcomes, new rows, rejects and counters."""
 
+    items: DataFrame
     outcomes: DataFrame
     inserted: DataFrame
     rejects: DataFrame
@@ -59,32 +61,12 @@ def _read_log(spark: SparkSession, location: str, like: DataFrame, batch: int) -
     return spark.read.schema(schema).parquet(location).where(F.col("batch") == batch).drop("batch")
 
 
-def _article_rows(occurrences: DataFrame, registry: DataFrame) -> DataFrame:
-    """Store rows made from item outcomes."""
-    return ing.attach_feed_category(occurrences, registry).select(
-        link_key(F.col("link")).alias("id"),
-        "title", "link", "description", "content", "category", "pubdatetime",
-        link_key(F.col("link")).alias("hashoflink"),
-        "articletext", F.lit(True).alias("crawled"), "parentcategory",
-        F.col("page_fetched_at").alias("crawleddatetime"),
-        F.lit(None).cast("string").alias("classifiedcategory"), F.lit(None).cast("string").alias("wikilinks"),
-    )
-
-
-def revise_with_earlier_items(
-    spark: SparkSession, store: ArticleStore, done: PassResult, registry: DataFrame, batch: int, log_dir: str
-) -> None:
-    """Let items of ``batch`` replace rows that earlier batches stored from later occurrences of their links."""
-    schema = T.StructType([*done.outcomes.schema.fields, T.StructField("batch", T.LongType())])
-    logged = spark.read.schema(schema).parquet(f"{log_dir}/outcomes").where((F.col("batch") <= batch) & (F.length("articletext") > 0))
-    known = store.appended(exclude_batch=batch).select("link")
-    touched = done.outcomes.select("link").distinct().join(known, "link", "left_semi")
-    firsts = (
-        logged.join(touched, "link", "left_semi")
-        .groupBy("link").agg(F.min(F.struct(*ing.ITEM_ORDER, "batch")).alias("first")).where(F.col("first.batch") == batch)
-        .select("first.snapshot_id", "first.item_pos")
+def _write_batch(df: DataFrame, location: str, batch: int) -> None:
+    """Write one batch of a log table, replacing what an earlier attempt wrote."""
+    (
+        df.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(location)
     )
-    store.revise(_article_rows(done.outcomes.join(firsts, ["snapshot_id", "item_pos"], "left_semi"), registry), batch)
 
 
 def run_ingest_pass(
@@ -95,36 +77,63 @@ def run_ingest_pass(
     registry: DataFrame,
     batch: int,
     log_dir: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> PassResult:
     """Execute one pass against ``store`` as batch ``batch``.
 
-    Outcomes are written once (cutting the lineage) and everything else reads
-    them. The store's own batch is left out of the seen-link check so that a
-    replayed batch reproduces the same rows; rejects and counters replace their
-    batch partition, so a replay changes neither.
+    Parsed items, page texts and outcomes are written once and read back. The
+    store's own batch is left out of the seen-link check, so that a replayed
+    batch reproduces the same rows; rejects and counters replace their batch
+    partition. ``finish`` may add topic and links to the new rows, which then
+    enter the store in the same write.
     """
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{log_dir}/{name}/batch={batch}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
     stored = store.stored_rows(exclude_batch=batch).select("link")
-    plan = ing.plan_ingest_pass(feed_snapshots, page_snapshots, stored, registry)
-    outcome_path = f"{log_dir}/outcomes/batch={batch}"
-    plan.outcomes.write.mode("overwrite").parquet(outcome_path)
-    outcomes = spark.read.schema(plan.outcomes.schema).parquet(outcome_path)
+    plan = ing.plan_ingest_pass(feed_snapshots, page_snapshots, stored, registry, keep=keep)
+    store.append(finish(plan.inserted), batch)
 
-    inserted = _article_rows(outcomes.where(F.col("outcome") == "inserted"), registry)
-    store.append(inserted, batch)
+    _write_batch(ing.rejects(plan.outcomes), f"{log_dir}/rejects", batch)
+    _write_batch(ing.ingest_stats(plan.outcomes), f"{log_dir}/ingest_stats", batch)
+    appended = store.appended().where(F.col("batch") == batch).select(*SCHEMAS["articles"].names)
+    rej = _read_log(spark, f"{log_dir}/rejects", ing.rejects(plan.outcomes), batch)
+    stats = _read_log(spark, f"{log_dir}/ingest_stats", ing.ingest_stats(plan.outcomes), batch)
+    return PassResult(plan.items, plan.outcomes, appended, rej, stats)
 
-    tag = F.lit(batch).cast("long").alias("batch")
-    (
-        ing.rejects(outcomes).select("*", tag).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{log_dir}/rejects")
-    )
-    (
-        ing.ingest_stats(outcomes).select("*", tag).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{log_dir}/ingest_stats")
+
+SOURCES_SCHEMA = "id long, first struct<fetched_at: timestamp_ntz, feed_id: long, snapshot_id: long, item_pos: int>, batch long"
+
+
+def revise_with_earlier_items(
+    spark: SparkSession, store: ArticleStore, done: PassResult, registry: DataFrame, batch: int, log_dir: str
+) -> None:
+    """Let items of ``batch`` replace rows that earlier batches stored from later occurrences of their links.
+
+    A narrow log of the occurrence behind each stored row tells which rows these
+    are; most batches have none. Their text, topic and links stay, as they
+    depend on the page alone.
+    """
+    sources = f"{log_dir}/sources"
+    firsts = (
+        done.items.where(F.col("link") != "").groupBy(link_key(F.col("link")).alias("id")).agg(F.min(F.struct(*ing.ITEM_ORDER)).alias("first"))
     )
-    appended = store.appended().where(F.col("batch") == batch).drop("batch")
-    rej = _read_log(spark, f"{log_dir}/rejects", ing.rejects(outcomes), batch)
-    stats = _read_log(spark, f"{log_dir}/ingest_stats", ing.ingest_stats(outcomes), batch)
-    return PassResult(outcomes, appended, rej, stats)
+    inserted = done.outcomes.where(F.col("outcome") == "inserted").select(link_key(F.col("link")).alias("id"), F.struct(*ing.ITEM_ORDER).alias("first"))
+    spark.createDataFrame([], SOURCES_SCHEMA).write.mode("ignore").parquet(sources)
+    logged = spark.read.schema(SOURCES_SCHEMA).parquet(sources).where(F.col("batch") != batch)
+    known = logged.groupBy("id").agg(F.min("first").alias("_known"))
+    earlier = firsts.join(known, "id").where("first < _known").select("id", "first")
+    _write_batch(inserted.union(earlier), sources, batch)
+
+    revised = spark.read.schema(SOURCES_SCHEMA).parquet(sources).where(F.col("batch") == batch).join(known, "id", "left_semi")
+    if revised.isEmpty():
+        return
+    items = done.items.join(revised.select("id", "first.snapshot_id", "first.item_pos"), ["snapshot_id", "item_pos"])
+    taken = ["title", "description", "content", "category", "pubdatetime", "parentcategory"]
+    rows = store.appended(exclude_batch=batch).drop(*taken, "batch")
+    store.revise(rows.join(ing.attach_feed_category(items, registry).select("id", *taken), "id"), batch)
 
 
 def _run(spark: SparkSession, data_dir: str, job: str) -> tuple[ArticleStore, PassResult]:
@@ -182,7 +191,7 @@ def item_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unseen item paired with its page text."""
     stored = read_table(spark, data_dir, "articles", ["link"])
     unseen = ing.unseen_items(_items(spark, data_dir), stored)
-    return ing.item_page_text(unseen, ing.page_texts(_pages(spark, data_dir)))
+    return ing.item_page_text(unseen, ing.page_texts(_pages(spark, data_dir), unseen))
 
 
 def ingest_item_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ LINK_STRUCT = T.ArrayType(T.StructType([
 ]))
 
 _BATCH = T.StructField("batch", T.LongType())
-APPENDED_SCHEMA = T.StructType(SCHEMAS["articles"].fields + [_BATCH])
+APPENDED_SCHEMA = T.StructType(SCHEMAS["articles"].fields + [T.StructField("links", LINK_STRUCT), _BATCH])
 CATEGORIES_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("classifiedcategory", T.StringType()),
@@ -56,6 +56,11 @@ def _write_batch(df: DataFrame, location: str) -> None:
     )
 
 
+def _with_links(rows: DataFrame) -> DataFrame:
+    links = F.col("links") if "links" in rows.columns else F.lit(None).cast(LINK_STRUCT)
+    return rows.select(*SCHEMAS["articles"].names, links.alias("links"))
+
+
 class ArticleStore:
     """An article store over a read-only base table and append-only deltas."""
 
@@ -90,7 +95,7 @@ class ArticleStore:
 
     def stored_rows(self, exclude_batch: int | None = None) -> DataFrame:
         """Base and appended rows as stored, before label and link updates."""
-        return self.base().unionByName(self.appended(exclude_batch).drop("batch"))
+        return self.base().unionByName(self.appended(exclude_batch).select(*SCHEMAS["articles"].names))
 
     def category_updates(self) -> DataFrame:
         """The latest category update per id."""
@@ -118,12 +123,12 @@ class ArticleStore:
         return cur.select(*SCHEMAS["articles"].names)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Append new article rows as batch ``batch``.
+        """Append new article rows as batch ``batch``, with their ``links`` if they have any yet.
 
         Fails, writing nothing, when an id is already stored by another batch or
         repeated among the rows.
         """
-        rows = rows.select(*SCHEMAS["articles"].names)
+        rows = _with_links(rows)
         clash = rows.join(self.stored_rows(exclude_batch=batch).select("id"), "id", "left_semi")
         if clash.limit(1).count() > 0:
             raise DuplicateIdError("rows to append reuse ids already in the article store")
@@ -134,8 +139,7 @@ class ArticleStore:
 
     def revise(self, rows: DataFrame, batch: int) -> None:
         """Replace appended rows by ``rows`` with the same ids, as batch ``batch``."""
-        rows = rows.select(*SCHEMAS["articles"].names, F.lit(batch).cast("long").alias("batch"))
-        _write_batch(rows, f"{self.location}/revised")
+        _write_batch(_with_links(rows).withColumn("batch", F.lit(batch).cast("long")), f"{self.location}/revised")
 
     def update_categories(self, updates: DataFrame, batch: int | str) -> None:
         """Record labels ``(id, classifiedcategory)`` as batch ``batch`` (a number,
