@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from newsframe.functions.text import title_key
 
@@ -199,14 +200,34 @@ def title_table(titles: DataFrame) -> DataFrame:
     return titles.groupBy(title_key(F.col("title")).alias("_key")).agg(F.min("page_id").alias("page_id"))
 
 
+def _page_url(page_id: Column) -> Column:
+    return F.when(page_id.isNotNull(), F.concat(F.lit(WIKI_URL), page_id.cast("string")))
+
+
 def resolve_entities(mentions: DataFrame, titles: DataFrame) -> DataFrame:
     """Mention rows with ``page_id`` and ``url`` when the normalised entity is a
     normalised title, else NULL."""
     tt = title_table(titles)
     keyed = mentions.withColumn("_key", title_key(F.col("entity")))
-    return keyed.join(tt, "_key", "left").drop("_key").withColumn(
-        "url", F.when(F.col("page_id").isNotNull(), F.concat(F.lit(WIKI_URL), F.col("page_id").cast("string")))
+    return keyed.join(tt, "_key", "left").drop("_key").withColumn("url", _page_url(F.col("page_id")))
+
+
+def resolve_with_redirects(mentions: DataFrame, titles: DataFrame, redirects: DataFrame) -> DataFrame:
+    """``resolve_entities``, with redirecting titles for names that are no page's title.
+
+    A redirect counts only if some title has its target page; of several, the least
+    target wins. ``redirected`` tells which mentions needed one.
+    """
+    pages = title_table(titles)
+    targets = redirects.join(titles.select(F.col("page_id").alias("target_page_id")), "target_page_id", "left_semi")
+    others = targets.groupBy(title_key(F.col("title")).alias("_key")).agg(F.min("target_page_id").alias("page_id"))
+    lookup = pages.withColumn("_redirected", F.lit(False)).unionByName(
+        others.join(pages, "_key", "left_anti").withColumn("_redirected", F.lit(True))
     )
+    found = mentions.withColumn("_key", title_key(F.col("entity"))).join(lookup, "_key", "left")
+    return found.withColumn("url", _page_url(F.col("page_id"))).withColumn(
+        "redirected", F.coalesce("_redirected", F.lit(False))
+    ).drop("_key", "_redirected")
 
 
 def first_link_per_type(resolved: DataFrame, key: str = "id") -> DataFrame:
@@ -243,6 +264,47 @@ def entity_buckets(mentions: Column) -> dict[str, Column]:
     return {"persons": of("PERSON"), "places": of("LOCATION"), "organizations": of("ORGANIZATION")}
 
 
+def inline_markup(pieces: Column, tags: Column) -> Column:
+    """The text behind ``pieces`` (``text_pieces``) with each run of equally tagged
+    tokens inside an element named after the tag. White space stays as written;
+    ``&``, ``<`` and ``>`` become references."""
+    first = F.when(F.get(pieces, F.lit(0)).rlike(r"^\s"), 1).otherwise(0)
+
+    def written(piece: Column, at: Column) -> Column:
+        token = F.floor((at - first) / 2).cast("int")
+        tag, before, after = (F.coalesce(F.get(tags, token + step), F.lit("O")) for step in (0, -1, 1))
+        plain = F.replace(F.replace(F.replace(piece, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+        opened = F.when((tag != "O") & (tag != before), F.concat(F.lit("<"), tag, F.lit(">"))).otherwise("")
+        closed = F.when((tag != "O") & (tag != after), F.concat(F.lit("</"), tag, F.lit(">"))).otherwise("")
+        return F.when((at - first) % 2 == 0, F.concat(opened, plain, closed)).otherwise(piece)
+
+    return F.array_join(F.transform(pieces, written), "")
+
+
+def text_pieces(text: Column) -> Column:
+    """The text cut into its tokens and the white space between them, in turn."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\s+|\S+)"), 1)
+
+
+def token_lines(tokens: Column, tags: Column) -> Column:
+    """One line per token: the token, a tab, its tag and a line feed."""
+    return F.array_join(F.zip_with(tokens, tags, lambda token, tag: F.concat(token, F.lit("\t"), tag, F.lit("\n"))), "")
+
+
+def page_trends(named: DataFrame) -> DataFrame:
+    """Articles per ``day`` that name each page, against the seven days before.
+
+    ``named`` has ``id, day, page_id``, repeats included. Days on which nothing
+    names a page count as days.
+    """
+    per_day = named.distinct().groupBy("day", "page_id").agg(F.count(F.lit(1)).alias("n_articles"))
+    week = Window.partitionBy("page_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    return per_day.select(
+        "day", "page_id", _page_url(F.col("page_id")).alias("url"), "n_articles",
+        F.coalesce(F.sum("n_articles").over(week), F.lit(0)).alias("previous_7_days"),
+    )
+
+
 def merge_layers(layers: list[DataFrame], declared: list[list[str]], mode: str = "normal") -> DataFrame:
     """Merge taggers' token rows ``(id, pos, token, tag, layer)`` by priority.
 

@@ -12,14 +12,14 @@ same way; the forest path uses letters-only words. Business rules (publisher
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsframe.operators import articles as art
 from newsframe.operators import forest as rf
 from newsframe.operators import naive_bayes as nb
 from newsframe.operators import terms as tm
-from newsframe.session import run_folder
+from newsframe.session import checkpoint, run_folder
 from newsframe.sources import corpus as cp
 from newsframe.sources import keyed as kf
 from newsframe.sources.store import ArticleStore
@@ -272,6 +272,43 @@ def classify_pending_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- keyed files -----------------------------------------------------------
 
 
+def held_out(path: Column) -> Column:
+    """Whether a document is kept from training: a fixed fifth, by the digest of its path."""
+    return F.conv(F.substring(F.md5(path), 1, 8), 16, 10).cast("long") % 5 == 0
+
+
+def confusion(labels: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Counts of each pair of a document's ``label`` and what each classifier says.
+
+    ``predicted`` has ``label`` and the columns ``naive_bayes`` and ``forest``. Every
+    ordered pair of ``labels`` gets a row, with the documents of ``label``, those
+    that either classifier gives ``predicted``, and the share each has right overall.
+    """
+    known = labels.agg(F.array_sort(F.collect_set("label")).alias("known"))
+    pairs = known.select("known", F.explode("known").alias("label")).select("label", F.explode("known").alias("predicted"))
+    for name in ("naive_bayes", "forest"):
+        counts = predicted.groupBy("label", F.col(name).alias("predicted")).agg(F.count(F.lit(1)).alias(name))
+        pairs = pairs.join(counts, ["label", "predicted"], "left")
+    sizes = predicted.groupBy("label").agg(F.count(F.lit(1)).alias("held_out"))
+    right = predicted.agg(*(F.avg((F.col("label") == F.col(name)).cast("double")) for name in ("naive_bayes", "forest"))).first()
+    return pairs.join(sizes, "label", "left").na.fill(0, ["held_out", "naive_bayes", "forest"]).select(
+        "label", "predicted", "held_out", "naive_bayes", "forest",
+        F.lit(right[0]).cast("double").alias("naive_bayes_accuracy"), F.lit(right[1]).cast("double").alias("forest_accuracy"),
+    )
+
+
+def classifier_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both classifiers, trained on four fifths of the corpus, judged on the rest."""
+    corpus = _corpus(spark, data_dir)
+    kept, tested = corpus.where(~held_out(F.col("path"))), corpus.where(held_out(F.col("path")))
+    bayes = nb.predict_topics(nb.train_naive_bayes(kept, doc_key="path"), tested, "path", "text")
+    forest = rf.predict_forest(rf.train_forest(rf.cleaned_words(kept, "path", "text")), rf.cleaned_words(tested, "path", "text"))
+    both = forest.select("path", "label", F.col("forest_label").alias("forest")).join(
+        bayes.select("path", F.col("label").alias("naive_bayes")), "path"
+    )
+    return confusion(corpus.select("label").distinct(), checkpoint(both))
+
+
 def export_pending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each article with a NULL topic as a keyed document and return the
     export as read back."""

@@ -94,7 +94,7 @@ def run_ingest_pass(
 
     stored = store.stored_rows(exclude_batch=batch).select("link")
     plan = ing.plan_ingest_pass(feed_snapshots, page_snapshots, stored, registry, keep=keep)
-    store.append(finish(plan.inserted), batch)
+    store.append(keep(finish(plan.inserted), "articles"), batch)
 
     _write_batch(ing.rejects(plan.outcomes), f"{log_dir}/rejects", batch)
     _write_batch(ing.ingest_stats(plan.outcomes), f"{log_dir}/ingest_stats", batch)
@@ -221,6 +221,34 @@ def ingest_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "ingest")[1].inserted
 
 
+def _row_digests(articles: DataFrame) -> DataFrame:
+    """``id, digest`` of whole rows, in which NULL differs from every value."""
+    return articles.select("id", F.sha2(F.to_json(F.struct(*sorted(articles.columns))), 256).alias("digest"))
+
+
+def count_changed_rows(before: DataFrame, after: DataFrame) -> int:
+    """Article rows that were added, removed or altered between two versions of a store."""
+    old, new = _row_digests(before), _row_digests(after).withColumnRenamed("digest", "_new")
+    return old.join(new, "id", "full").where(~F.col("digest").eqNullSafe(F.col("_new"))).count()
+
+
+def ingest_pass_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same pass twice on one store; per run its counters and the store rows it changed."""
+    run = run_folder(spark, "replay")
+    store = ArticleStore.create(spark, table_path(data_dir, "articles"), f"{run}/store")
+    inputs = _feeds(spark, data_dir), _pages(spark, data_dir), _registry(spark, data_dir)
+    rows = []
+    for number in (1, 2):
+        before = f"{run}/before/run={number}"
+        store.articles().write.parquet(before)
+        stats = run_ingest_pass(spark, store, *inputs, number, f"{run}/log").stats.first()
+        changed = count_changed_rows(spark.read.schema(SCHEMAS["articles"]).parquet(before), store.articles())
+        rows.append((number, stats["items"], stats["inserted"], stats["not_saved"], stats["skipped"], store.articles().count(), changed))
+    return spark.createDataFrame(
+        rows, "run int, items long, inserted long, not_saved long, skipped long, store_rows long, changed_rows long"
+    )
+
+
 def append_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after one pass, original rows flagged ``is_new`` false."""
     store, _ = _run(spark, data_dir, "ingest")

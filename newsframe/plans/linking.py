@@ -240,6 +240,36 @@ def export_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return kf.export_documents(docs, out)
 
 
+def export_inline_xml_and_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending articles as inline XML and as token-and-tag lines, each form written under the article's id."""
+    tagged = tag_articles(_pending(spark, data_dir), _gazetteer(spark, data_dir))
+    tagged = tagged.withColumn("pieces", ent.text_pieces(F.col("articletext")))
+    both = checkpoint(tagged.select(
+        "id",
+        ent.inline_markup(F.col("pieces"), F.col("tags")).alias("inline_xml"),
+        ent.token_lines(F.col("tokens"), F.col("tags")).alias("tsv"),
+    ))
+    out = run_folder(spark, "annotations")
+    for form in ("inline_xml", "tsv"):
+        kf.export_documents(both.select("id", F.col(form).alias("text")), f"{out}/{form}")
+    return both
+
+
+def link_title_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned mentions with the page they name, directly or through a redirect."""
+    mentions = mention_rows(tag_articles(_pending(spark, data_dir), _gazetteer(spark, data_dir)))
+    found = ent.resolve_with_redirects(mentions, _titles(spark, data_dir), read_table(spark, data_dir, "title_redirects"))
+    return found.select("id", "start_pos", "type", "entity", "page_id", "url", "redirected")
+
+
+def entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per day that name each encyclopedia page, against the week before."""
+    articles = read_table(spark, data_dir, "articles", ["id", "articletext", "crawleddatetime"])
+    mentions = mention_rows(tag_articles(articles, _gazetteer(spark, data_dir))).select("id", "entity").distinct()
+    pages = ent.resolve_entities(mentions, _titles(spark, data_dir)).where("page_id is not null").select("id", "page_id")
+    return ent.page_trends(pages.join(articles.select("id", F.to_date("crawleddatetime").alias("day")), "id").select("id", "day", "page_id"))
+
+
 # --- gold annotations ------------------------------------------------------
 
 

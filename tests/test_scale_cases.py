@@ -71,7 +71,7 @@ def test_a_later_file_brings_the_earlier_item(spark):
     pages = spark.createDataFrame([(1, "https://x.test/a", datetime(2026, 3, 2), 200, None, "<p>Alpha</p>")], SCHEMAS["page_snapshots"])
     registry = spark.createDataFrame([(10, "f", "news")], SCHEMAS["feed_registry"])
     store = ArticleStore.create(spark, spark.createDataFrame([], SCHEMAS["articles"]), f"{folder}/store")
-    feeds = jobs.folder_stream(spark, f"{folder}/feeds/*", SCHEMAS["feed_snapshots"])
+    feeds = jobs.folder_stream(spark, f"{folder}/feeds/*", SCHEMAS["feed_snapshots"], max_files=1)
     jobs.ingest_stream_into(spark, feeds, pages, registry, store, f"{folder}/log", f"{folder}/checkpoint")
     assert [r.title for r in store.appended().collect()] == ["Early"]
 
