@@ -46,8 +46,9 @@ _SURNAME_PARTS = {
 }
 
 _WORD = r"[\p{L}\p{N}]"
-# Ends before a possessive 's and before punctuation.
-_NAME = r"\p{Lu}(?:(?!['’][sS](?!\p{L}))['’-]*\p{L})+"
+# Ends before a possessive 's and before punctuation. A repeated group gives nothing
+# back (++), as Java would otherwise recurse for each letter of a long word.
+_NAME = r"\p{Lu}(?:(?!['’][sS](?!\p{L}))['’-]*\p{L})++"
 _GAP = "[ ./-]"
 # Not within a word, a date, a decimal or another number.
 _ALONE = rf"(?<!{_WORD})(?<!\d[.,:/+-])"
@@ -66,7 +67,7 @@ _CARDS = [
     r"[4-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}",
 ]
 PATTERNS = {
-    "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-][\p{L}\p{N}.-]*\.\p{L}{2,}",
     "token": rf"(?<!{_WORD})[0-9a-fA-F]{{32,64}}(?!{_WORD})",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": rf"(?=\d)(?<!\d)(?<!\d\.)(?:{'|'.join(reversed(_CARDS))})(?!\d)",
