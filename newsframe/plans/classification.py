@@ -170,7 +170,7 @@ def classify_pending_with_rules(spark: SparkSession, data_dir: str) -> DataFrame
     """Label pending articles by model and business rules, and store the labels."""
     cols = ["id", "articletext", "category", "parentcategory", "crawleddatetime", "classifiedcategory"]
     pending = spread(art.filter_pending(_articles(spark, data_dir, cols)))
-    labelled = label_pending(train_topic_model(spark, data_dir), pending).select("id", "classifiedcategory", "model_label")
+    labelled = checkpoint(label_pending(train_topic_model(spark, data_dir), pending).select("id", "classifiedcategory", "model_label"))
     store = _store(spark, data_dir, "classify")
     store.update_categories(labelled, batch=1)
     return labelled
@@ -187,9 +187,9 @@ def entry_newest_pending_topics(spark: SparkSession, data_dir: str) -> DataFrame
 def classify_pending_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every pending article with its Naive Bayes topic (no rules) and store it."""
     pending = spread(art.filter_pending(_articles(spark, data_dir, ["id", "articletext", "classifiedcategory"])))
-    labels = nb.predict_topics(train_topic_model(spark, data_dir), pending).select(
+    labels = checkpoint(nb.predict_topics(train_topic_model(spark, data_dir), pending).select(
         "id", F.col("label").alias("classifiedcategory")
-    )
+    ))
     _store(spark, data_dir, "classify-nb").update_categories(labels, batch=1)
     return labels
 
@@ -237,9 +237,9 @@ def classify_backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["id", "articletext", "category", "crawleddatetime", "classifiedcategory"]
     pending = art.filter_pending(_articles(spark, data_dir, cols))
     ranked = art.newest_first(pending, None)
-    labelled = label_pending(train_topic_model(spark, data_dir), ranked).select(
+    labelled = checkpoint(label_pending(train_topic_model(spark, data_dir), ranked).select(
         "id", F.ceil(F.col("rank") / CLASSIFY_BATCH).cast("int").alias("pass"), "classifiedcategory"
-    )
+    ))
     store = _store(spark, data_dir, "classify-backlog")
     store.update_categories(labelled, batch="pass")
     return labelled
@@ -264,7 +264,7 @@ def classify_pending_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["id", "articletext", "category", "classifiedcategory"]
     pending = rf.cleaned_words(spread(art.filter_pending(_articles(spark, data_dir, cols))), "id", "articletext")
     scored = art.gate_short_articles(rf.predict_forest(model, pending))
-    labelled = art.apply_rules(scored, "forest_label").select("id", "classifiedcategory")
+    labelled = checkpoint(art.apply_rules(scored, "forest_label").select("id", "classifiedcategory"))
     _store(spark, data_dir, "classify-forest").update_categories(labelled, batch=1)
     return labelled
 

@@ -90,6 +90,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Ids of eight bytes each, up to which every task gets a copy.
+COPIED_IDS = 1_000_000
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
@@ -124,5 +128,17 @@ def read_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Keep one row per ``snapshot_id``; repeated deliveries are exact copies."""
-    return snapshots.repartition("snapshot_id").dropDuplicates(["snapshot_id"])
+    """Keep one row per ``snapshot_id``; repeated deliveries are exact copies.
+
+    Repeats are rare, so they are looked for on the id column, and only their rows
+    are shuffled. With very many of them, all rows are.
+    """
+    repeated = snapshots.groupBy("snapshot_id").count().where("count > 1").select("snapshot_id")
+    found = repeated.limit(COPIED_IDS + 1).count()
+    if found == 0:
+        return snapshots
+    if found > COPIED_IDS:
+        return snapshots.repartition("snapshot_id").dropDuplicates(["snapshot_id"])
+    ids = F.broadcast(repeated)
+    copies = snapshots.join(ids, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
+    return snapshots.join(ids, "snapshot_id", "left_anti").unionByName(copies)
