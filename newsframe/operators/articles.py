@@ -43,7 +43,7 @@ def newest_first(df: DataFrame, n: int | None, ts: str = "crawleddatetime", key:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
     """Add a 1-based rank over all rows in ``order`` without pulling them into one task.
 
     Rows are range-partitioned and sorted; each row's rank is its position in
@@ -67,7 +67,7 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
     ).select("_part", "_offset")
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local).cast("int"))
+        .withColumn(name, (F.col("_offset") + local).cast(kind))
         .drop("_part", "_seq", "_offset")
     )
 

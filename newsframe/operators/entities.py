@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from newsframe.functions.text import title_key
+from newsframe.session import checkpoint
 
 ENTITY_TYPES = ("PERSON", "LOCATION", "ORGANIZATION")
 WIKI_URL = "https://en.wikipedia.org/?curid="
@@ -305,6 +306,32 @@ def page_trends(named: DataFrame) -> DataFrame:
     )
 
 
+def related_pages(named: DataFrame, most: int = 10) -> DataFrame:
+    """For each page, the ``most`` pages most closely tied to it by shared articles.
+
+    ``named`` has ``id, page_id``, repeats included. ``share`` is the number of
+    articles naming both pages (``n_articles``) over those naming at least one.
+    Equal shares rank by the lesser page. Pairs are counted where articles are read,
+    so what is shuffled follows the number of different pairs.
+    """
+    named = checkpoint(named.select("id", "page_id").distinct())
+    sizes = named.groupBy("page_id").agg(F.count(F.lit(1)).alias("_size"))
+    other = named.select("id", F.col("page_id").alias("related_page_id"))
+    pairs = (
+        named.join(other, "id").where(F.col("page_id") != F.col("related_page_id"))
+        .groupBy("page_id", "related_page_id").agg(F.count(F.lit(1)).alias("n_articles"))
+    )
+    either = F.col("_size") + F.col("_other_size") - F.col("n_articles")
+    shares = (
+        pairs.join(sizes, "page_id")
+        .join(sizes.select(F.col("page_id").alias("related_page_id"), F.col("_size").alias("_other_size")), "related_page_id")
+        .select("page_id", "related_page_id", "n_articles", (F.col("n_articles") / either).alias("share"))
+    )
+    closest = Window.partitionBy("page_id").orderBy(F.col("share").desc(), "related_page_id")
+    ranked = shares.withColumn("rank", F.row_number().over(closest).cast("int")).where(F.col("rank") <= most)
+    return ranked.select("page_id", "rank", "related_page_id", "n_articles", "share")
+
+
 def merge_layers(layers: list[DataFrame], declared: list[list[str]], mode: str = "normal") -> DataFrame:
     """Merge taggers' token rows ``(id, pos, token, tag, layer)`` by priority.
 

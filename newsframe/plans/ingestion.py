@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 
 from newsframe.functions.text import link_key
 from newsframe.operators import feeds as fd
+from newsframe.operators import history
 from newsframe.operators import ingest as ing
 from newsframe.session import run_folder
-from newsframe.sources.store import ArticleStore
+from newsframe.sources.keyed import keyed_files, latest_label_per_id
+from newsframe.sources.store import ArticleStore, compact
 from newsframe.sources.tables import read_feed_registry as read_registry
 from newsframe.sources.tables import SCHEMAS, read_table, table_path
 
@@ -257,6 +259,15 @@ def append_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return old.unionByName(new)
 
 
+def compact_article_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge one ingestion pass and the dropped topic predictions into a new version of the store."""
+    store, _ = _run(spark, data_dir, "compaction")
+    labels = latest_label_per_id(keyed_files(read_table(spark, data_dir, "prediction_inbox")))
+    store.update_categories(labels.join(store.base().select("id"), "id", "left_semi"), 2)
+    compacted = compact(store, f"{run_folder(spark, 'compaction')}/store")
+    return compacted.dated_articles().select("id", "crawl_date", "link", "articletext", "classifiedcategory")
+
+
 # --- monitoring ------------------------------------------------------------
 
 
@@ -293,6 +304,16 @@ def approx_distinct_links_per_feed(spark: SparkSession, data_dir: str) -> DataFr
     return fd.approx_distinct_links_per_feed(_items(spark, data_dir))
 
 
+def feed_polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive fetches of a feed without a common link, between which articles may have been missed."""
+    return history.polling_gaps(_items(spark, data_dir))
+
+
+def page_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of every page's text, with the time it was first seen and when it was replaced."""
+    return history.page_versions(_pages(spark, data_dir))
+
+
 # --- reference SQL ---------------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs
 # above with them.

@@ -270,6 +270,13 @@ def entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return ent.page_trends(pages.join(articles.select("id", F.to_date("crawleddatetime").alias("day")), "id").select("id", "day", "page_id"))
 
 
+def entities_named_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who and what is in the news together: for each encyclopedia page, the ten pages that share most articles with it."""
+    articles = read_table(spark, data_dir, "articles", ["id", "articletext"])
+    mentions = mention_rows(tag_articles(articles, _gazetteer(spark, data_dir))).select("id", "entity").distinct()
+    return ent.related_pages(ent.resolve_entities(mentions, _titles(spark, data_dir)).where("page_id is not null"))
+
+
 # --- gold annotations ------------------------------------------------------
 
 

@@ -69,3 +69,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as written once to the shared folder; later steps read only the columns they need."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -12,10 +12,15 @@ reading, so the store is kept as:
 latest batch's category and links applied per id. Every write replaces only
 its own batch partition, so replaying a batch id rewrites the same rows and
 never duplicates them.
+
+``compact`` merges all of this into a new version of the store under a common
+folder, and ``current_version`` opens the newest complete one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +47,8 @@ LINKS_SCHEMA = T.StructType([
     _BATCH,
 ])
 
+VERSIONS_SCHEMA = "version long, location string"
+
 
 class DuplicateIdError(RuntimeError):
     """Raised when rows to append carry an id the store already holds."""
@@ -73,17 +80,22 @@ class ArticleStore:
     def create(cls, spark: SparkSession, base: str | DataFrame, location: str) -> "ArticleStore":
         """Start a store at ``location`` with empty delta tables."""
         store = cls(spark, base, location)
-        for name, schema in (("appended", APPENDED_SCHEMA), ("revised", APPENDED_SCHEMA), ("categories", CATEGORIES_SCHEMA), ("links", LINKS_SCHEMA)):
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{store.location}/{name}")
+        cls.create_updates(spark, store.location)
         return store
 
+    @staticmethod
+    def create_updates(spark: SparkSession, location: str) -> None:
+        """Write the empty tables that batches are added to."""
+        for name, schema in (("appended", APPENDED_SCHEMA), ("revised", APPENDED_SCHEMA), ("categories", CATEGORIES_SCHEMA), ("links", LINKS_SCHEMA)):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{location}/{name}")
+
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.location}/{name}")
 
     def base(self) -> DataFrame:
         if isinstance(self._base, DataFrame):
             return self._base.select(*SCHEMAS["articles"].names)
-        return self.spark.read.schema(SCHEMAS["articles"]).parquet(self._base)
+        return self.spark.read.schema(SCHEMAS["articles"]).parquet(self._base).select(*SCHEMAS["articles"].names)
 
     def appended(self, exclude_batch: int | None = None) -> DataFrame:
         """Appended rows, each as its latest revision left it, with the batch that wrote it."""
@@ -161,3 +173,58 @@ class ArticleStore:
             known.select("id", "links", "wikilinks", batch_col.cast("long").alias("batch")),
             f"{self.location}/links",
         )
+
+
+class CompactedStore(ArticleStore):
+    """A store whose base is one merged table, with a folder for each crawl date."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, f"{location}/base", location)
+
+    def dated_articles(self) -> DataFrame:
+        """The merged rows with their typed ``links`` and ``crawl_date``.
+
+        A filter on ``crawl_date`` reads only the folders of its dates.
+        """
+        schema = T.StructType([*APPENDED_SCHEMA.fields[:-1], T.StructField("crawl_date", T.DateType())])
+        return self.spark.read.schema(schema).parquet(f"{self.location}/base")
+
+
+def _merged(store: ArticleStore) -> DataFrame:
+    """The store's current rows with their typed links, as updates or the appended rows hold them."""
+    if isinstance(store, CompactedStore):
+        first = store.dated_articles().select("id", "links")
+        known = first.unionByName(store.appended().select("id", "links")).where("links is not null")
+    else:
+        known = store.appended().select("id", "links").where("links is not null")
+    updated = store.link_updates().select("id", F.col("links").alias("_updated"))
+    links = known.join(updated, "id", "full").select("id", F.coalesce("_updated", "links").alias("links"))
+    return store.articles().join(links, "id", "left")
+
+
+def compact(store: ArticleStore, root: str) -> CompactedStore:
+    """Merge the base, appended batches and updates of ``store`` into a new version below ``root``.
+
+    The version is named in the log of ``root`` only after all its files are written,
+    so ``current_version`` opens either the old version or the new one. The old one
+    stays as it was, for readers that have it open; removing it is left to whoever
+    keeps the folder. Batches written to the old version after this began are not in
+    the new one, and a batch merged here can't be replayed there. Rows without a crawl
+    time have a folder of their own. Crowded dates are split over several tasks.
+    """
+    spark, root = store.spark, root.rstrip("/")
+    log = f"{root}/versions"
+    spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("ignore").parquet(log)
+    newest = spark.read.schema(VERSIONS_SCHEMA).parquet(log).agg(F.max("version")).first()[0] or 0
+    location = f"{root}/version-{newest + 1}-{uuid.uuid4().hex[:12]}"
+    rows = _merged(store).withColumn("crawl_date", F.to_date("crawleddatetime"))
+    rows.hint("rebalance", "crawl_date").write.partitionBy("crawl_date").parquet(f"{location}/base")
+    CompactedStore.create_updates(spark, location)
+    spark.createDataFrame([(newest + 1, location)], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    return CompactedStore(spark, location)
+
+
+def current_version(spark: SparkSession, root: str) -> CompactedStore:
+    """The newest complete version below ``root``."""
+    log = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{root.rstrip('/')}/versions")
+    return CompactedStore(spark, log.agg(F.max_by("location", "version")).first()[0])

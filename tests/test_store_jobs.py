@@ -7,9 +7,13 @@ import hashlib
 from collections import Counter
 
 from newsframe.plans.classification import classifier_holdout_accuracy, confusion, read_labelled_folders
-from newsframe.plans.ingestion import count_changed_rows, ingest_pass_replay
+from newsframe.plans.ingestion import _run, count_changed_rows, ingest_pass_replay
+from newsframe.session import run_folder
+from newsframe.sources.store import compact, current_version
 from newsframe.sources.tables import SCHEMAS, read_table
 
+LINK_UPDATE = "id long, links array<struct<type:string,entity:string,url:string>>, wikilinks string"
+
 
 def test_a_second_pass_changes_nothing(spark, sf0001, data_root):
     for folder in (sf0001, f"{data_root}/odd"):
@@ -49,3 +53,39 @@ def test_held_out_documents_of_the_stored_corpus(spark, sf0001):
         assert sum(r.naive_bayes for r in mine) == sum(r.forest for r in mine) == held[label]
     right = sum(r.naive_bayes for r in rows if r.label == r.predicted)
     assert {r.naive_bayes_accuracy for r in rows} == {right / sum(held.values())}
+
+
+def test_compaction_keeps_every_column(spark, sf0001, data_root, tmp_path):
+    for number, folder in enumerate((sf0001, f"{data_root}/odd")):
+        store, _ = _run(spark, folder, "compaction-test")
+        ids = [row.id for row in store.articles().select("id").orderBy("id").limit(3).collect()]
+        store.update_categories(spark.createDataFrame([(ids[0], "World"), (ids[1], "")], "id long, classifiedcategory string"), 2)
+        store.update_links(spark.createDataFrame([(ids[2], [("PERSON", "Ada", "u")], "u,Ada")], LINK_UPDATE), 2)
+        root = f"{tmp_path}/{number}"
+        first = compact(store, root)
+        assert count_changed_rows(store.articles(), first.articles()) == 0
+        assert first.articles().count() == store.stored_rows().count()
+        linked = {row.id: row.links for row in first.dated_articles().where("links is not null").collect()}
+        assert [tuple(link) for link in linked[ids[2]]] == [("PERSON", "Ada", "u")]
+
+        first.update_categories(spark.createDataFrame([(ids[0], "Sports")], "id long, classifiedcategory string"), 3)
+        second = compact(first, root)
+        assert current_version(spark, root).location == second.location != first.location
+        assert count_changed_rows(first.articles(), second.articles()) == 0 and count_changed_rows(store.articles(), second.articles()) == 1
+        assert {row.id: row.links for row in second.dated_articles().where("links is not null").collect()} == linked
+
+
+def test_a_crawl_date_reads_its_own_folder(spark, sf0001):
+    compacted = compact(_run(spark, sf0001, "compaction-test")[0], run_folder(spark, "compaction-test"))
+    rows = compacted.dated_articles()
+    day = rows.agg({"crawl_date": "max"}).first()[0]
+    files = {row.file for row in rows.where(rows.crawl_date == day).select("_metadata.file_path").toDF("file").distinct().collect()}
+    assert files and all(f"crawl_date={day}" in file for file in files)
+    assert {row.crawleddatetime.date() for row in rows.where(rows.crawl_date == day).collect()} == {day}
+
+
+def test_an_unfinished_version_is_not_opened(spark, sf0001):
+    root = run_folder(spark, "compaction-test")
+    done = compact(_run(spark, sf0001, "compaction-test")[0], root)
+    done.base().limit(1).write.parquet(f"{root}/version-2-unfinished/base")
+    assert current_version(spark, root).location == done.location
