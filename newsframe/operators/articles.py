@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from newsframe.functions.dates import parse_pubdatetime
+from newsframe.functions.text import link_key
 from newsframe.session import checkpoint
 
 # Texts of at most this many UTF-8 bytes are too short to classify.
@@ -175,3 +176,29 @@ def article_length_quantiles(articles: DataFrame, accuracy: int = 10000) -> Data
 def with_published_at(articles: DataFrame) -> DataFrame:
     """``id, raw, published_at`` parsed from ``pubdatetime``."""
     return articles.select("id", F.col("pubdatetime").alias("raw"), parse_pubdatetime(F.col("pubdatetime")).alias("published_at"))
+
+
+def printed_links(printout: Column) -> Column:
+    """Typed links from a printed list such as ``'<url>,Ada Vale', '<url>,Oslo'``.
+
+    Items end at a comma and a space. One quote at either end of an item, and a ``u``
+    before the opening one, are left out. What stands before an item's first comma is
+    the url, the rest the entity; an item without a comma gives no link. The printed
+    form never held a type. NULL and '' give NULL: such articles wait for their links.
+    """
+    items = F.transform(F.split(printout, ", "), lambda item: F.regexp_replace(item, r"""^u?['"]|['"]\z""", ""))
+    links = F.transform(F.filter(items, lambda item: item.contains(",")), lambda item: F.struct(
+        F.lit(None).cast("string").alias("type"),
+        F.substring(item, F.instr(item, ",") + 1, F.length(item)).alias("entity"),
+        F.substring_index(item, ",", 1).alias("url"),
+    ))
+    return F.when(printout != "", links)
+
+
+def migrated_articles(articles: DataFrame) -> DataFrame:
+    """Legacy article rows with portable link keys, typed publication times and typed links; other columns stay."""
+    return articles.withColumns({
+        "hashoflink": link_key(F.col("link")),
+        "published_at": parse_pubdatetime(F.col("pubdatetime")),
+        "links": printed_links(F.col("wikilinks")),
+    })

@@ -18,10 +18,10 @@ from newsframe.functions.text import link_key
 from newsframe.operators import feeds as fd
 from newsframe.operators import history
 from newsframe.operators import ingest as ing
-from newsframe.session import run_folder
+from newsframe.operators.articles import migrated_articles, with_global_rank
+from newsframe.session import run_folder, written
 from newsframe.sources.keyed import keyed_files, latest_label_per_id
 from newsframe.sources.store import ArticleStore, compact
-from newsframe.sources.tables import read_feed_registry as read_registry
 from newsframe.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -151,8 +151,8 @@ def _run(spark: SparkSession, data_dir: str, job: str) -> tuple[ArticleStore, Pa
 
 
 def read_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed registry as stored, with its polling order."""
-    return read_registry(spark, data_dir)
+    """The feed registry as stored, with ``poll_rank``, the order feeds are polled in."""
+    return with_global_rank(_registry(spark, data_dir), [F.col("feed_id")], "poll_rank")
 
 
 def explode_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,6 +268,12 @@ def compact_article_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.dated_articles().select("id", "crawl_date", "link", "articletext", "classifiedcategory")
 
 
+def migrate_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the legacy article table anew with portable keys and typed columns; the old table stays as it was."""
+    migrated = written(migrated_articles(read_table(spark, data_dir, "articles")), "migration")
+    return migrated.select("id", "link", "hashoflink", "published_at", "links")
+
+
 # --- monitoring ------------------------------------------------------------
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 _TS = T.TimestampNTZType()
 
@@ -117,16 +116,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def read_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed registry as stored, with ``poll_rank``, the order feeds are polled in.
-
-    The registry is small (one row per feed), so ranking it in a single window
-    partition is fine.
-    """
-    reg = read_table(spark, data_dir, "feed_registry")
-    return reg.withColumn("poll_rank", F.row_number().over(Window.orderBy("feed_id")))
-
-
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """Keep one row per ``snapshot_id``; repeated deliveries are exact copies.
 

@@ -6,8 +6,9 @@ Labels and predictions of the second test are made up for it.
 import hashlib
 from collections import Counter
 
+from newsframe.operators.articles import printed_links
 from newsframe.plans.classification import classifier_holdout_accuracy, confusion, read_labelled_folders
-from newsframe.plans.ingestion import _run, count_changed_rows, ingest_pass_replay
+from newsframe.plans.ingestion import _run, count_changed_rows, ingest_pass_replay, migrate_legacy_store
 from newsframe.session import run_folder
 from newsframe.sources.store import compact, current_version
 from newsframe.sources.tables import SCHEMAS, read_table
@@ -89,3 +90,25 @@ def test_an_unfinished_version_is_not_opened(spark, sf0001):
     done = compact(_run(spark, sf0001, "compaction-test")[0], root)
     done.base().limit(1).write.parquet(f"{root}/version-2-unfinished/base")
     assert current_version(spark, root).location == done.location
+
+
+def test_legacy_rows_get_typed_columns(spark, sf0001, data_root):
+    both = [("Ada Vale", "https://e.example/?curid=5"), ("Oslo, again", "https://e.example/?curid=7")]
+    printed = {
+        "'https://e.example/?curid=5,Ada Vale', 'https://e.example/?curid=7,Oslo'": [both[0], ("Oslo", both[1][1])],
+        "u'https://e.example/?curid=5,Ada Vale', u\"https://e.example/?curid=5,Ada Vale\"": [both[0], both[0]],
+        "https://e.example/?curid=5,Ada Vale', https://e.example/?curid=7,O'Neil''": [both[0], ("O'Neil'", both[1][1])],
+        "url,one,two": [("one,two", "url")], "'nothing here'": [], " ": [], "": None, None: None,
+    }
+    rows = spark.createDataFrame([(text,) for text in printed], "printout string")
+    for text, links in rows.select("printout", printed_links(rows.printout)).collect():
+        assert (None if links is None else [tuple(link) for link in links]) == (None if not text else [(None, *link) for link in printed[text]])
+
+    for folder in (sf0001, f"{data_root}/odd"):
+        legacy = {row.id: row for row in read_table(spark, folder, "articles").collect()}
+        migrated = migrate_legacy_store(spark, folder).collect()
+        assert len(migrated) == len(legacy)
+        for row in migrated:
+            old = legacy[row.id]
+            assert row.link == old.link and row.hashoflink == int(hashlib.md5(old.link.encode()).hexdigest()[:15], 16)
+            assert (row.links is None) == (not old.wikilinks)
