@@ -6,10 +6,10 @@ reading, so the store is kept as:
 * ``base``: the article table as delivered (read-only),
 * ``appended``: rows inserted by ingestion passes, partitioned by batch,
 * ``revised``: rows that replace appended ones, partitioned by batch,
-* ``categories`` and ``links``: label and link updates, partitioned by batch.
+* ``categories``, ``links`` and ``texts``: updates of these, partitioned by batch.
 
 ``articles()`` presents the current store: base and appended rows, with the
-latest batch's category and links applied per id. Every write replaces only
+latest batch's category, links and text applied per id. Every write replaces only
 its own batch partition, so replaying a batch id rewrites the same rows and
 never duplicates them.
 
@@ -46,7 +46,10 @@ LINKS_SCHEMA = T.StructType([
     T.StructField("wikilinks", T.StringType()),
     _BATCH,
 ])
-
+TEXTS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("articletext", T.StringType()), _BATCH])
+TABLES = {
+    "appended": APPENDED_SCHEMA, "revised": APPENDED_SCHEMA, "categories": CATEGORIES_SCHEMA, "links": LINKS_SCHEMA, "texts": TEXTS_SCHEMA,
+}
 VERSIONS_SCHEMA = "version long, location string"
 
 
@@ -86,7 +89,7 @@ class ArticleStore:
     @staticmethod
     def create_updates(spark: SparkSession, location: str) -> None:
         """Write the empty tables that batches are added to."""
-        for name, schema in (("appended", APPENDED_SCHEMA), ("revised", APPENDED_SCHEMA), ("categories", CATEGORIES_SCHEMA), ("links", LINKS_SCHEMA)):
+        for name, schema in TABLES.items():
             spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{location}/{name}")
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
@@ -121,12 +124,18 @@ class ArticleStore:
             F.max_by("wikilinks", "batch").alias("_wikilinks"), F.max_by("links", "batch").alias("links")
         )
 
+    def text_updates(self) -> DataFrame:
+        """The latest text update per id."""
+        return self._read("texts", TEXTS_SCHEMA).groupBy("id").agg(F.max_by("articletext", "batch").alias("_text"))
+
     def articles(self) -> DataFrame:
-        """The current store: every stored row with its latest label and links."""
+        """The current store: every stored row with its latest label, links and text."""
         rows = self.stored_rows()
         cur = (
             rows.join(self.category_updates(), "id", "left")
             .join(self.link_updates(), "id", "left")
+            .join(self.text_updates(), "id", "left")
+            .withColumn("articletext", F.coalesce("_text", "articletext"))
             .withColumn("classifiedcategory", F.coalesce("_category", "classifiedcategory"))
             .withColumn(
                 "wikilinks", F.when(F.col("links").isNotNull(), F.col("_wikilinks")).otherwise(F.col("wikilinks"))
@@ -174,6 +183,17 @@ class ArticleStore:
             f"{self.location}/links",
         )
 
+    def update_pages(self, updates: DataFrame, batch: int) -> None:
+        """Record new texts with their topics and links: ``(id, articletext, classifiedcategory, links, wikilinks)``.
+
+        Texts are written last. If a run dies before that, its articles still have
+        their old texts, so the next run finds them changed and writes all three again.
+        """
+        self.update_categories(updates, batch)
+        self.update_links(updates, batch)
+        known = updates.join(self.stored_rows().select("id"), "id", "left_semi")
+        _write_batch(known.select("id", "articletext", F.lit(batch).cast("long").alias("batch")), f"{self.location}/texts")
+
 
 class CompactedStore(ArticleStore):
     """A store whose base is one merged table, with a folder for each crawl date."""
