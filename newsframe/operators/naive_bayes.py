@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from newsframe.functions.text import ENGLISH_STOP_WORDS, NUM_FEATURES, term_bucket
 from newsframe.operators.terms import bucket_counts, stemmed_terms
+from newsframe.session import written
 
 PRIORS_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
@@ -81,7 +82,7 @@ def train_naive_bayes(
     spark = docs.sparkSession
     keyed = docs.select(F.col(doc_key).alias("_doc"), F.col(label_col).alias("label"), F.col(text_col).alias("_text"))
     counts = bucket_counts(stemmed_terms(keyed, ["_doc", "label"], F.col("_text")), ["_doc", "label"], num_features)
-    class_bucket = counts.groupBy("label", "bucket").agg(F.sum("tf").alias("count")).cache()
+    class_bucket = written(counts.groupBy("label", "bucket").agg(F.sum("tf").alias("count")), "term-counts")
 
     label_docs = keyed.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
     label_totals = class_bucket.groupBy("label").agg(F.sum("count").alias("total"))
