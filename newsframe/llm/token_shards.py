@@ -182,9 +182,11 @@ def write_shards(
     kinds = "doc_id long, doc_token long, slot long, token long, n_tokens long"
     shard = F.floor(F.col("slot") / shard_sequences)
 
+    # A shard is a range of slots, and each has a task of its own.
+    shards = max(-(-number // shard_sequences), 1)
     pieces = placed.select("doc_id", "tokens", "length", "place").mapInArrow(cut, kinds + ", tokens binary")
     (
-        pieces.select(shard.alias("shard"), "slot", "token", "tokens").repartition("shard")
+        pieces.select(shard.alias("shard"), "slot", "token", "tokens").repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("slot", "token").select("slot", "tokens")
         .mapInArrow(_join_pieces(sequence_tokens, _encoding(ranks)[1]), "slot long, value binary")
         .select(shard.alias("shard"), "slot", F.col("value").cast("string").alias("value"))
