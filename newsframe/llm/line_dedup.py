@@ -68,7 +68,8 @@ def _commonness(docs: DataFrame) -> Column:
         F.char(F.lit(_LOWEST_LEVEL) + F.floor(2 * F.log2(F.max("number"))).cast("int")).alias("level"))
     stretches = levels.groupBy(F.floor(F.col("slot") / _SLOTS_AT_ONCE).alias("stretch")).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("slot", "level")))["level"], "").alias("levels"))
-    return F.lit("".join(row.levels for row in stretches.orderBy("stretch").collect()).encode())
+    stored = store_step(stretches, "line_dedup")
+    return F.lit("".join(row.levels for row in stored.orderBy("stretch").collect()).encode())
 
 
 def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
@@ -96,7 +97,7 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
 
 def _tokens(lines: DataFrame) -> DataFrame:
     """A row for each word in the start of a line, without those that occur once in the corpus."""
-    tokens = lines.select("at", "size", "bits", "match", F.posexplode("prefix").alias("place", "token"))
+    tokens = lines.select("at", "match", "size", F.posexplode("prefix").alias("place", "token"), "bits")
     return tokens.where(F.shiftright("token", _HASH_BITS) > _LOWEST_LEVEL)
 
 
@@ -119,11 +120,15 @@ def _can_match(threshold: float) -> Column:
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of lines with a common token that the filters let through."""
-    return (
+    """Pairs of lines with a common token that the filters let through.
+
+    They are stored, as the shuffled tokens take far more disk and are freed then.
+    """
+    pairs = (
         earlier.alias("a").join(later.alias("b"), (F.col("a.token") == F.col("b.token")) & _can_match(threshold))
         .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")).distinct()
     )
+    return store_step(pairs, "line_dedup")
 
 
 def _enough_in_common(pairs: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
