@@ -56,7 +56,7 @@ def feed_labelled(articles: DataFrame, labels: DataFrame) -> DataFrame:
     ``newest`` marks those stored less than 24 hours before the latest of them.
     """
     known = articles.select("id", normalised_category().alias("label"), F.col("articletext").alias("text"), "crawleddatetime").join(
-        labels.select("label").distinct(), "label", "left_semi")
+        F.broadcast(labels.select("label").distinct()), "label", "left_semi")
     latest = known.agg(F.max("crawleddatetime")).scalar()
     newest = F.col("crawleddatetime") > latest - F.expr("interval 24 hours")
     return known.select("id", "label", "text", F.coalesce(newest, F.lit(False)).alias("newest"))
