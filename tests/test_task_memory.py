@@ -3,7 +3,12 @@ store the number of tasks. All texts are made up for the test."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from newsframe.operators import entities as ent
 from newsframe.operators import naive_bayes as nb
+from newsframe.plans import linking as lnk
+from newsframe.sources.tables import SCHEMAS
 
 
 def test_training_counts_words_by_label_only(spark, monkeypatch):
@@ -18,3 +23,18 @@ def test_training_counts_words_by_label_only(spark, monkeypatch):
     model = nb.train_naive_bayes(docs, doc_key="path")
     assert sorted(r["count"] for r in model.weights.where("label = 'x'").collect()) == [1, 3]
     assert len(plans) == 1 and "_doc" not in plans[0]
+
+
+def test_tagged_articles_stay_in_many_partitions(spark):
+    articles = spark.createDataFrame([(n, "Ada met Bo") for n in range(50)], "id long, articletext string")
+    tagged = lnk.tag_articles(articles, spark.createDataFrame([("Ada", "PERSON")], SCHEMAS["gazetteer"]))
+    held = [r["count"] for r in tagged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 50 and len(held) > 4
+
+
+def test_later_layers_fill_gaps_only(spark):
+    tags = spark.createDataFrame([(["A", "O", "O", "O"], ["B", "B", "A", "O"])], "first array<string>, second array<string>")
+    expected = {"normal": [("A", 1), ("B", 2), ("O", None), ("O", None)], "high_recall": [("A", 1), ("B", 2), ("A", 2), ("O", None)]}
+    for mode, rows in expected.items():
+        merged = ent.merge_layers([F.col("first"), F.col("second")], [["A"], ["A", "B"]], mode)
+        assert [tuple(r) for r in tags.select(merged.alias("merged")).first().merged] == rows
