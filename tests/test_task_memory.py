@@ -3,11 +3,14 @@ store the number of tasks. All texts are made up for the test."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from newsframe.operators import entities as ent
 from newsframe.operators import naive_bayes as nb
 from newsframe.plans import linking as lnk
+from newsframe.sources.store import ArticleStore
 from newsframe.sources.tables import SCHEMAS
 
 
@@ -38,3 +41,13 @@ def test_later_layers_fill_gaps_only(spark):
     for mode, rows in expected.items():
         merged = ent.merge_layers([F.col("first"), F.col("second")], [["A"], ["A", "B"]], mode)
         assert [tuple(r) for r in tags.select(merged.alias("merged")).first().merged] == rows
+
+
+def test_each_of_many_batches_is_one_file(spark, tmp_path):
+    base = spark.createDataFrame([], SCHEMAS["articles"])
+    store = ArticleStore.create(spark, base, str(tmp_path))
+    rows = spark.range(0, 60, numPartitions=6).select("id", (F.col("id") % 5).alias("pass"), F.lit("sports").alias("classifiedcategory"))
+    store.stored_rows = lambda: rows
+    store.update_categories(rows, batch="pass")
+    assert {len(list(Path(tmp_path, "categories", f"batch={n}").glob("*.parquet"))) for n in range(5)} == {1}
+    assert store.category_updates().count() == 60
