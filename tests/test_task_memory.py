@@ -3,10 +3,13 @@ store the number of tasks. All texts are made up for the test."""
 
 from __future__ import annotations
 
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from newsframe.functions import porter
 from newsframe.operators import entities as ent
 from newsframe.operators import naive_bayes as nb
 from newsframe.plans import linking as lnk
@@ -51,3 +54,15 @@ def test_each_of_many_batches_is_one_file(spark, tmp_path):
     store.update_categories(rows, batch="pass")
     assert {len(list(Path(tmp_path, "categories", f"batch={n}").glob("*.parquet"))) for n in range(5)} == {1}
     assert store.category_updates().count() == 60
+
+
+def test_stemming_a_batch_makes_no_string_for_each_word():
+    lists = pa.array([["running", "ponies", None], None, [], ["ponies"]], pa.list_(pa.string()))
+    assert porter.stem_lists(lists).to_pylist() == [["run", "poni", None], None, [], ["poni"]]
+    assert porter.stem_lists(lists[1:]).to_pylist() == [None, [], ["poni"]]
+    many = pa.array([["running", "ponies"] * 100] * 2000, pa.list_(pa.string()))
+    tracemalloc.start()
+    stems = porter.stem_lists(many)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert stems[1999].as_py() == ["run", "poni"] * 100 and peak < 1_000_000
