@@ -11,8 +11,8 @@ exact and compares only lines that can match:
 2. Lines with equal word sets are grouped; only the first of each goes on.
 3. Two matching lines must share a word among their first few (prefix filter),
    have similar sizes (length filter) and enough words left behind the shared
-   one (positional filter). Each word also sets one of 64 bits for its line, and
-   bits that differ stand for words that differ, which bounds what two lines can
+   one (positional filter). Each word also turns over one of 64 bits for its line,
+   and bits that differ stand for words that differ, which bounds what two lines can
    share. So do the words that their starts have in common.
 4. Pairs that pass are verified on the words themselves.
 
@@ -42,9 +42,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 1) and ``words`` of each line that has a word."""
     # Splitting at one plain character is far cheaper than at a pattern.
     plain = F.when(F.col("text").rlike(_OTHER_GAPS), F.regexp_replace("text", _OTHER_GAPS, " ")).otherwise(F.col("text"))
-    split = docs.select("doc_id", F.posexplode(F.split(plain, "\n")).alias("at", "text"))
+    # A filter on the size of an array, which a plain explode adds too, would make Spark split
+    # every text or line twice.
+    split = docs.select("doc_id", F.posexplode_outer(F.split(plain, "\n")).alias("at", "text")).where(F.trim("text") != "")
     words = F.array_remove(F.split("text", " "), "")
-    return split.select("doc_id", (F.col("at") + 1).alias("line"), words.alias("words")).where(F.size("words") > 0)
+    return split.select("doc_id", (F.col("at") + 1).alias("line"), words.alias("words"))
 
 
 def _slot(hashed: Column) -> Column:
@@ -61,7 +63,7 @@ def _commonness(docs: DataFrame) -> Column:
 
     The table has one byte for each slot, whatever the size of the corpus.
     """
-    words = _lines(docs).select(F.explode("words").alias("word"))
+    words = _lines(docs).select(F.explode_outer("words").alias("word"))
     counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.count("*").alias("number"))
     every = docs.sparkSession.range(COUNT_SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(1).cast("long").alias("number"))
     levels = counts.union(every).groupBy("slot").agg(
@@ -83,7 +85,7 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
     )
     size = F.size("ordered")
     bits = F.aggregate(
-        "ordered", F.lit(0).cast("long"), lambda found, value: found.bitwiseOR(_bit(value)))
+        "ordered", F.lit(0).cast("long"), lambda found, value: found.bitwiseXOR(_bit(value)))
     return (
         _lines(docs).select("doc_id", "line", rare_first.alias("ordered"))
         .select("doc_id", "line", F.sort_array(F.array_distinct("ordered")).alias("ordered"))

@@ -66,6 +66,12 @@ def test_large_groups_of_variants_keep_first_matches(spark, monkeypatch):
     assert {(r.doc_id, r.line): (r.first_doc_id, r.first_line, round(r.similarity, 9)) for r in got} == plain_repeats(docs)
 
 
+def test_texts_and_lines_are_split_once(spark):
+    lines = line_dedup._lines(spark.createDataFrame([(1, "a b\n \nc", 0, "")], SCHEMA))
+    assert [tuple(row) for row in lines.collect()] == [(1, 1, ["a", "b"]), (1, 3, ["c"])]
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+
+
 def test_lines_are_taken_out(spark):
     docs = spark.createDataFrame([(1, "a b\n\nc d", 0, ""), (2, "x\na b\ny", 0, ""), (3, None, 0, "")], SCHEMA)
     kept = without_lines(docs, repeated_lines(docs))
