@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsframe.functions import porter
 from newsframe.operators import entities as ent
 from newsframe.operators import naive_bayes as nb
+from newsframe.operators import terms
 from newsframe.plans import linking as lnk
 from newsframe.sources.store import ArticleStore
 from newsframe.sources.tables import SCHEMAS
@@ -66,3 +67,10 @@ def test_stemming_a_batch_makes_no_string_for_each_word():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert stems[1999].as_py() == ["run", "poni"] * 100 and peak < 1_000_000
+
+
+def test_stemming_gets_long_texts_in_small_batches(spark, monkeypatch):
+    batch_rows = F.arrow_udf(lambda lists: pa.array([len(lists)] * len(lists), pa.int32()), "int")
+    monkeypatch.setattr(terms, "_stem_arrays", batch_rows)
+    docs = spark.range(0, 2000, numPartitions=1).select(F.array_repeat(F.lit("running"), 2000).alias("words"))
+    assert terms.restem_arrays(docs, "words", "rows").agg(F.max("rows")).first()[0] < 500
