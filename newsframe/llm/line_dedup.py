@@ -14,7 +14,7 @@ exact and compares only lines that can match:
    one (positional filter). Each word also turns over one of 64 bits for its line,
    and bits that differ stand for words that differ, which bounds what two lines can
    share. So do the words that their starts have in common.
-4. Pairs that pass are verified on the words themselves.
+4. Pairs that pass are verified on all their words, as 64-bit hashes.
 
 Large groups of variants would still make a pair of every two. Their lines are held
 against the first line of the group before anything else. A line with a match found that
@@ -23,6 +23,8 @@ way is then compared only with lines before that match, as no other can be its f
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +51,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.select("doc_id", (F.col("at") + 1).alias("line"), words.alias("words"))
 
 
+def _hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _slot(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(COUNT_SLOTS)).cast("int")
+    return hashed.bitwiseAND(F.lit(COUNT_SLOTS - 1)).cast("int")
 
 
 def _bit(hashed: Column) -> Column:
@@ -58,6 +64,10 @@ def _bit(hashed: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int"))
 
 
+def _level(number: int) -> int:
+    return _LOWEST_LEVEL + int(2 * math.log2(number))
+
+
 def _commonness(docs: DataFrame) -> Column:
     """For each slot a character whose code follows the logarithm of its words' count.
 
@@ -79,7 +89,7 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
     common = _commonness(docs)
     low = F.lit((1 << _HASH_BITS) - 1)
     rare_first = F.transform(
-        F.transform("words", lambda word: F.xxhash64(word)),
+        _hashes("words"),
         lambda value: F.shiftleft(
             F.ascii(F.substring(common, _slot(value) + 1, F.lit(1)).cast("string")).cast("long"), _HASH_BITS).bitwiseOR(value.bitwiseAND(low)),
     )
@@ -87,8 +97,7 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
     bits = F.aggregate(
         "ordered", F.lit(0).cast("long"), lambda found, value: found.bitwiseXOR(_bit(value)))
     return (
-        _lines(docs).select("doc_id", "line", rare_first.alias("ordered"))
-        .select("doc_id", "line", F.sort_array(F.array_distinct("ordered")).alias("ordered"))
+        _lines(docs).select("doc_id", "line", F.sort_array(F.array_distinct(rare_first)).alias("ordered"))
         .select(
             "doc_id", "line", size.alias("size"), bits.alias("bits"),
             F.xxhash64("ordered").alias("mark"), F.xxhash64(F.lit(1), "ordered").alias("mark2"),
@@ -98,27 +107,31 @@ def _prefixes(docs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
-    """A row for each word in the start of a line, without those that occur once in the corpus."""
-    tokens = lines.select("at", "match", "size", F.posexplode("prefix").alias("place", "token"), "bits")
-    return tokens.where(F.shiftright("token", _HASH_BITS) > _LOWEST_LEVEL)
+    """A row for each word in the start of a line, without those that occur once in the corpus.
 
+    Only lines before ``until_doc`` and ``until_line`` are compared with the line.
+    """
+    tokens = lines.select("doc_id", "line", "until_doc", "until_line", "size", "bits", F.posexplode("prefix").alias("place", "token"))
+    return tokens.where(F.col("token") >= (_LOWEST_LEVEL + 1) << _HASH_BITS)
 
-def _can_match(threshold: float) -> Column:
-    """Length, positional and bit filter on two tokens, ``a`` of the earlier line and ``b``.
 
-    If a match of ``b`` is known, only lines before that match are of use.
-    """
-    total = F.col("a.size") + F.col("b.size")
+def _before(doc_id: str, line: str, other_doc: str, other_line: str) -> Column:
+    return (F.col(doc_id) < F.col(other_doc)) | ((F.col(doc_id) == F.col(other_doc)) & (F.col(line) < F.col(other_line)))
+
+
+def _can_match(threshold: float) -> Column:
+    """Length, positional and bit filter on two tokens, ``a`` of the earlier line and ``b``."""
+    a, b = F.col("a.size"), F.col("b.size")
+    alike = (a >= b * threshold - 1e-9) & (b >= a * threshold - 1e-9)
     shared = F.least(
-        F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"),
-        (total - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2,
-    )
-    alike = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9
-    useful = F.col("b.match").isNull() | (F.col("a.at") < F.col("b.match"))
-    # True for every earlier line, as its match is earlier still. With it both sides read
+        a - F.col("a.place"), b - F.col("b.place"), (a + b - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2)
+    # True for every earlier line, as its own limit is earlier still. With it both sides read
     # the same columns, and one shuffle serves both.
-    same_columns = F.coalesce("a.match", "a.at") < F.col("b.at")
-    return (F.col("a.at") < F.col("b.at")) & useful & same_columns & alike & (shared >= total * (threshold / (1 + threshold)) - 1e-9)
+    same_columns = _before("a.until_doc", "a.until_line", "b.doc_id", "b.line")
+    return (
+        alike & _before("a.doc_id", "a.line", "b.until_doc", "b.until_line")
+        & (shared >= (a + b) * (threshold / (1 + threshold)) - 1e-9) & same_columns
+    )
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
@@ -128,11 +141,29 @@ def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataF
     """
     pairs = (
         earlier.alias("a").join(later.alias("b"), (F.col("a.token") == F.col("b.token")) & _can_match(threshold))
-        .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")).distinct()
+        .select(
+            F.col("a.doc_id").alias("earlier_doc"), F.col("a.line").alias("earlier_line"),
+            F.col("b.doc_id").alias("later_doc"), F.col("b.line").alias("later_line"),
+        ).distinct()
+        .select(F.struct(F.col("earlier_doc").alias("doc_id"), F.col("earlier_line").alias("line")).alias("earlier"),
+                F.struct(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line")).alias("later"))
     )
     return store_step(pairs, "line_dedup")
 
 
+def _with_both(pairs: DataFrame, lines: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with a column of each of its lines, as ``a`` and ``b``.
+
+    Files of repetitive rows are far smaller than the rows, so Spark would take large
+    tables for small ones and gather them in the driver to broadcast them.
+    """
+    lines = lines.hint("merge")
+    return (
+        pairs.join(lines.select(F.col("at").alias("earlier"), F.col(column).alias("a")), "earlier")
+        .join(lines.select(F.col("at").alias("later"), F.col(column).alias("b")), "later")
+    )
+
+
 def _enough_in_common(pairs: DataFrame, first: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose starts share enough words.
 
@@ -144,28 +175,25 @@ def _enough_in_common(pairs: DataFrame, first: DataFrame, threshold: float) -> D
     rest = F.when(F.element_at(a.prefix, -1) <= F.element_at(b.prefix, -1), a.size - F.size(a.prefix)).otherwise(b.size - F.size(b.prefix))
     shared = F.size(F.array_intersect(a.prefix, b.prefix)) + rest
     return (
-        pairs.join(starts.select(F.col("at").alias("earlier"), F.col("start").alias("a")), "earlier")
-        .join(starts.select(F.col("at").alias("later"), F.col("start").alias("b")), "later")
+        _with_both(pairs, starts, "start")
         .where(shared >= (a.size + b.size) * (threshold / (1 + threshold)) - 1e-9)
         .select("earlier", "later")
     )
 
 
-def _matches(docs: DataFrame, first: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Of each later line (``at``) the first match among its pairs, by the words themselves."""
-    pairs = store_step(_enough_in_common(pairs, first, threshold), "line_dedup")
+def _matches(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Of each later line (``at``) the first match among its pairs, by all their words."""
     ends = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
     texts = docs.join(ends.select("at.doc_id").distinct(), "doc_id", "left_semi")
     sets = (
-        _lines(texts).select(F.struct("doc_id", "line").alias("at"), F.array_distinct("words").alias("words"))
+        _lines(texts).select(F.struct("doc_id", "line").alias("at"), F.array_distinct(_hashes("words")).alias("words"))
         .join(ends, "at", "left_semi")
     )
     sets = store_step(sets, "line_dedup")
-    shared = F.size(F.array_intersect("earlier_words", "later_words"))
-    similarity = shared / (F.size("earlier_words") + F.size("later_words") - shared)
+    shared = F.size(F.array_intersect("a", "b"))
+    similarity = shared / (F.size("a") + F.size("b") - shared)
     near = (
-        pairs.join(sets.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-        .join(sets.select(F.col("at").alias("later"), F.col("words").alias("later_words")), "later")
+        _with_both(pairs, sets, "words")
         .select("earlier", "later", similarity.alias("similarity")).where(F.col("similarity") >= threshold - 1e-9)
         .groupBy(F.col("later").alias("at")).agg(F.min(F.struct("earlier", "similarity")).alias("match"))
     )
@@ -190,22 +218,27 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # Many lines with a token in common are mostly variants of one line. Each is held
     # against the first of them, and after that only lines before the match found that
     # way can change the result.
-    tokens = _tokens(first.withColumn("match", F.lit(None).cast(first.schema["at"].dataType)))
-    crowded = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD)
-    crowd = tokens.join(store_step(crowded.select("token"), "line_dedup"), "token")
-    leaders = crowd.groupBy("token").agg(F.min(F.struct("at", "size", "bits", "place", "match")).alias("first")).select("token", "first.*")
-    settled = _matches(docs, first, _candidates(leaders, crowd, threshold), threshold)
-    tokens = _tokens(first.join(settled.select("at", F.col("match.earlier").alias("match")), "at", "left"))
-    near = _matches(docs, first, _candidates(tokens, tokens, threshold), threshold)
-    near = settled.union(near).groupBy("at").agg(F.min("match").alias("match"))
+    own = first.select("at.*", "size", "bits", "prefix")
+    tokens = _tokens(own.withColumns({"until_doc": F.col("doc_id"), "until_line": F.col("line")}))
+    frequent = tokens.where(F.col("token") >= _level(CROWD) << _HASH_BITS)
+    crowded = frequent.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD)
+    crowd = frequent.join(store_step(crowded.select("token"), "line_dedup"), "token")
+    leaders = crowd.groupBy("token").agg(
+        F.min(F.struct("doc_id", "line", "until_doc", "until_line", "size", "bits", "place")).alias("first")).select("token", "first.*")
+    settled = _matches(docs, _candidates(leaders, crowd, threshold), threshold)
+    limits = settled.select("at.*", F.col("match.earlier.doc_id").alias("until_doc"), F.col("match.earlier.line").alias("until_line"))
+    tokens = _tokens(own.join(limits, ["doc_id", "line"], "left").withColumns(
+        {"until_doc": F.coalesce("until_doc", "doc_id"), "until_line": F.coalesce("until_line", "line")}))
+    pairs = store_step(_enough_in_common(_candidates(tokens, tokens, threshold), first, threshold), "line_dedup")
+    near = settled.union(_matches(docs, pairs, threshold)).groupBy("at").agg(F.min("match").alias("match"))
 
     # What holds for the first line with a word set holds for all others with it.
     matched = first.select("mark", "mark2", "at").join(near, "at", "left")
     best = F.coalesce("match", F.struct(F.col("at").alias("earlier"), F.lit(1.0).alias("similarity")))
     return (
-        lines.select("doc_id", "line", "mark", "mark2").distinct()
-        .join(matched.select("mark", "mark2", best.alias("best")), ["mark", "mark2"])
-        .where(at != F.col("best.earlier"))
+        lines.select("doc_id", "line", "mark", "mark2")
+        .join(matched.select("mark", "mark2", best.alias("best")).hint("merge"), ["mark", "mark2"])
+        .where(at != F.col("best.earlier")).distinct()
         .select(
             "doc_id", "line", F.col("best.earlier.doc_id").alias("first_doc_id"),
             F.col("best.earlier.line").alias("first_line"), "best.similarity",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from newsframe.llm import line_dedup
+from newsframe.llm.corpus import store_step
 from newsframe.llm.line_dedup import repeated_lines, without_lines
 
 SCHEMA = "doc_id long, text string, line int, words string"
@@ -72,6 +73,20 @@ def test_texts_and_lines_are_split_once(spark):
     assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
 
 
+def test_words_of_lines_are_never_broadcast(spark, monkeypatch):
+    """Their files can be small where the rows are not, and the driver would have to hold them."""
+    plans = []
+
+    def stored(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store_step(df, job)
+
+    monkeypatch.setattr(line_dedup, "store_step", stored)
+    repeated_lines(spark.createDataFrame(made_up_documents(), SCHEMA))
+    sent = [part.splitlines()[1] for plan in plans for part in plan.split("BroadcastExchange")[1:]]
+    assert sent and not [node for node in sent if "prefix" in node or "words" in node]
+
+
 def test_lines_are_taken_out(spark):
     docs = spark.createDataFrame([(1, "a b\n\nc d", 0, ""), (2, "x\na b\ny", 0, ""), (3, None, 0, "")], SCHEMA)
     kept = without_lines(docs, repeated_lines(docs))
